@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from forumlens.plans import jobs
+from forumlens.plans import jobs, writing_jobs
 from forumlens.plans.reference_sql import load_reference_sql
 
-from conftest import assert_same_rows, data_root, duckdb_result
+from comparison import assert_same_rows, duckdb_result
+from conftest import data_root
 
 REFERENCE = load_reference_sql()
 
@@ -17,4 +18,5 @@ REFERENCE = load_reference_sql()
 def test_job_matches_reference_sql(spark, name, tables):
     tables_dir = str(data_root() / tables)
     columns, rows = duckdb_result(tables_dir, REFERENCE[name])
-    assert_same_rows(getattr(jobs, name)(spark, tables_dir), columns, rows)
+    job = getattr(jobs, name, None) or getattr(writing_jobs, name)
+    assert_same_rows(job(spark, tables_dir), columns, rows)
