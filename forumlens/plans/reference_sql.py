@@ -1,4 +1,4 @@
-"""Reference SQL for the batch jobs, kept as ``.sql`` files beside the job code.
+"""Reference SQL for the jobs, kept as ``.sql`` files beside each job's code.
 
 Each file states, in DuckDB SQL over the raw tables (views named ``users``, ``posts``,
 ``comments``, ``badges`` and ``position_reports``), what the job of the same name returns with
@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pathlib import Path
 
-SQL_DIR = Path(__file__).parent
+PACKAGE_DIR = Path(__file__).resolve().parents[1]
 
 
 def load_reference_sql() -> dict[str, str]:
-    """Map of job name to its reference SQL text."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Map of job name to its reference SQL text, from every module folder of the package."""
+    return {p.stem: p.read_text() for p in sorted(PACKAGE_DIR.rglob("*.sql"))}

@@ -31,6 +31,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def run_folders(spark: SparkSession, table_path: str) -> list[tuple[str, bool]]:
     """``(folder name, committed)`` for every write folder of the table, oldest first."""
     fs, hpath = _fs(spark, table_path)
