@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlens.operators import activity, badges, comments, positions, posts, quality, users
+from forumlens.operators import activity, badges, comments, graph, models, positions, posts, quality, sketches, users
 from forumlens.operators.dedup import distinct_table
 from forumlens.plans import profile
 from forumlens.sources.dump import read_table
@@ -262,3 +262,51 @@ def vehicle_latest_position(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_hourly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid reports and vehicles per route and hour."""
     return positions.route_hourly_reports(read_table(spark, tables_dir, "position_reports"))
+
+
+# Comment graph.
+
+def user_interaction_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communities of users linked by comments on each other's posts."""
+    return graph.user_interaction_components(*(_distinct(spark, tables_dir, t) for t in ("users", "posts", "comments")))
+
+
+def user_interaction_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank influence of each user in the comment graph."""
+    return graph.user_interaction_rank(*(_distinct(spark, tables_dir, t) for t in ("users", "posts", "comments")))
+
+
+# Sketches.
+
+def approx_distinct_commenters_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct commenters per month."""
+    return sketches.approx_distinct_commenters_monthly(read_table(spark, tables_dir, "comments"))
+
+
+def approx_comment_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of comments per commenter."""
+    return sketches.approx_comment_count_quantiles(_distinct(spark, tables_dir, "comments"))
+
+
+def approx_heavy_commenters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users writing at least one percent of all comments, with estimated counts."""
+    return sketches.approx_heavy_commenters(read_table(spark, tables_dir, "comments"))
+
+
+# Models.
+
+def editor_badge_model(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Editor-badge probability for every user from a classifier trained on activity."""
+    features = models.activity_features(user_profile(spark, tables_dir, as_of), as_of)
+    return models.editor_badge_model(features).scores
+
+
+def user_activity_clusters(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Activity segment of every user."""
+    features = models.activity_features(user_profile(spark, tables_dir, as_of), as_of)
+    return models.user_activity_clusters(features)
+
+
+def comment_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly comment volume: fitted history and forecast weeks after the regular span."""
+    return models.comment_volume_forecast(_distinct(spark, tables_dir, "comments"))
