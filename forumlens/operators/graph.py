@@ -65,42 +65,48 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     return labels
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
-             max_rounds: int = 200) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
+             max_rounds: int = 300) -> DataFrame:
     """Stationary PageRank over weighted directed edges; scores sum to 1.
 
     score(v) = (1 - d)/N + d * (sum over edges u->v of score(u) * w(u,v)/out(u)
                                 + dangling / N),
     where ``dangling`` is the total score of nodes without outgoing edges. Power iteration
-    stops when the largest change of a score falls below ``tolerance`` times the uniform score.
+    stops when no score changes by more than ``tolerance`` of itself in a round; the remaining
+    error is then a small multiple of that (the iteration contracts by ``damping`` each round).
+    Each round is one join-and-sum, one checkpoint, and one aggregation that yields both the
+    largest change and the next round's dangling total.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src``, ``dst`` and ``weight``.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
-    nodes = nodes.select("node").distinct().checkpoint()
+    out = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
+    nodes = (nodes.select("node").distinct()
+             .join(out.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
+             .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint())
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("score"))
-    out = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     links = (edges.join(out, "src")
              .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("share")).checkpoint())
-    has_out = out.select(F.col("src").alias("node"))
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("score")).checkpoint()
+    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("score")).checkpoint()
+    dangling = ranks.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
     for _ in range(max_rounds):
-        dangling = ranks.join(has_out, "node", "left_anti").agg(F.sum("score")).first()[0] or 0.0
-        flow = (links.join(ranks.withColumnRenamed("node", "src"), "src")
+        flow = (links.join(ranks.select(F.col("node").alias("src"), "score"), "src")
                 .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("share")).alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling / n
-        updated = (nodes.join(flow, "node", "left")
-                   .select("node", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"))
+        updated = (ranks.select("node", "has_out", F.col("score").alias("old")).join(flow, "node", "left")
+                   .select("node", "has_out", "old",
+                           (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"))
                    .checkpoint())
-        delta = (updated.join(ranks.withColumnRenamed("score", "old"), "node")
-                 .agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0])
-        ranks = updated
-        if delta is not None and delta < tolerance / n:
+        stats = updated.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score")).alias("change"),
+                            F.sum(F.when(~F.col("has_out"), F.col("score"))).alias("dangling")).first()
+        ranks = updated.drop("old")
+        dangling = stats["dangling"] or 0.0
+        if stats["change"] is not None and stats["change"] < tolerance:
             break
-    return ranks
+    return ranks.select("node", "score")
 
 
 def user_interaction_components(users: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:

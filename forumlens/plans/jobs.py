@@ -188,22 +188,6 @@ def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      for t in ("users", "posts", "comments", "badges", "position_reports")})
 
 
-def validate_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """User rows breaking the dump's rules, with the rules named."""
-    return quality.validate_users(_distinct(spark, tables_dir, "users")).flagged
-
-
-def validate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Post rows breaking the dump's rules, with the rules named."""
-    return quality.validate_posts(_distinct(spark, tables_dir, "posts"), _distinct(spark, tables_dir, "users")).flagged
-
-
-def validate_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Comment rows breaking the dump's rules, with the rules named."""
-    return quality.validate_comments(_distinct(spark, tables_dir, "comments"), _distinct(spark, tables_dir, "posts"),
-                                     _distinct(spark, tables_dir, "users")).flagged
-
-
 def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     """References to users and posts missing from the dump, per referring column."""
     return quality.orphan_references(*(_distinct(spark, tables_dir, t) for t in ("users", "posts", "comments", "badges")))
@@ -244,16 +228,6 @@ def question_answer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Position reports.
 
-def clean_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Position reports with valid coordinates, not the (0, 0) point."""
-    return positions.clean_positions(read_table(spark, tables_dir, "position_reports"))
-
-
-def positions_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Position reports that cleaning rejects, with the reason."""
-    return positions.positions_quarantine(read_table(spark, tables_dir, "position_reports"))
-
-
 def vehicle_latest_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest valid position of every vehicle."""
     return positions.vehicle_latest_position(read_table(spark, tables_dir, "position_reports"))

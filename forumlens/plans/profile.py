@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 from forumlens.functions.columns import end_of_day
 from forumlens.operators.badges import badge_flags_any, badge_flags_first
 from forumlens.operators.comments import comment_features
-from forumlens.operators.dedup import distinct_table
+from forumlens.operators.dedup import distinct_projection, distinct_table
 from forumlens.operators.joins import enrich_many
 from forumlens.operators.posts import DEFAULT_AS_OF, DEFAULT_DAYS, post_features
 from forumlens.schemas import FEATURE_COLUMNS, USER_PROFILE, USER_PROFILE_COLUMNS
 
 PROFILE_COLUMNS = [f.name for f in USER_PROFILE.fields]
+
+# Columns of the fact tables that the profile's features read.
+POST_COLUMNS = ["id", "owner_user_id", "creation_date", "comment_count"]
+COMMENT_COLUMNS = ["id", "user_id", "creation_date"]
+BADGE_COLUMNS = ["id", "user_id", "name", "date"]
 FEATURE_NAMES = [name for name, _ in FEATURE_COLUMNS]
 
 
@@ -35,9 +40,11 @@ class DumpTables:
     badges: DataFrame
 
     def distinct(self) -> "DumpTables":
-        """Exact repeated rows removed from every table."""
-        return DumpTables(distinct_table(self.users, "users"), distinct_table(self.posts, "posts"),
-                          distinct_table(self.comments, "comments"), distinct_table(self.badges, "badges"))
+        """Exact repeated rows removed from every table, keeping the columns the profile reads."""
+        return DumpTables(distinct_table(self.users, "users"),
+                          distinct_projection(self.posts, "posts", POST_COLUMNS),
+                          distinct_projection(self.comments, "comments", COMMENT_COLUMNS),
+                          distinct_projection(self.badges, "badges", BADGE_COLUMNS))
 
 
 def profile_users(users: DataFrame) -> DataFrame:

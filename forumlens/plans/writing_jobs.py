@@ -11,7 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlens.operators import positions
+from forumlens.operators import positions, quality
+from forumlens.operators.dedup import distinct_table
 from forumlens.plans import publish, staging
 from forumlens.plans.jobs import AS_OF, dump_tables
 from forumlens.plans.profile import user_profile
@@ -20,7 +21,7 @@ from forumlens.session import fresh_work_dir
 from forumlens.sources import storage
 from forumlens.sources.dump import read_table
 from forumlens.sources.files import scan_csv, sink_csv
-from forumlens.sources.jdbc import embedded_database
+from forumlens.sources.jdbc import JdbcTarget, embedded_database, sink_jdbc
 
 
 def stage_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,6 +83,23 @@ def posts_by_month_partitioned(spark: SparkSession, tables_dir: str) -> DataFram
     return publish.posts_month_counts(spark, path)
 
 
+def clean_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports with valid coordinates, appended to a fresh ``position_reports_clean`` table.
+
+    Returns the appended rows. Repeats are kept as often as they arrive.
+    """
+    path = f"{fresh_work_dir(spark, 'positions')}/position_reports_clean"
+    storage.append_table(positions.clean_positions(read_table(spark, tables_dir, "position_reports")), path)
+    return storage.read_appended(spark, path)
+
+
+def positions_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected reports with their reason, appended to a fresh quarantine table; the rows appended."""
+    path = f"{fresh_work_dir(spark, 'positions')}/position_reports_quarantine"
+    storage.append_table(positions.positions_quarantine(read_table(spark, tables_dir, "position_reports")), path)
+    return storage.read_appended(spark, path)
+
+
 def clean_positions_to_tables(spark: SparkSession, tables_dir: str, clean_path: str, quarantine_path: str) -> DataFrame:
     """Append kept reports to ``clean_path`` and rejected ones (with reasons) to ``quarantine_path``.
 
@@ -92,3 +110,48 @@ def clean_positions_to_tables(spark: SparkSession, tables_dir: str, clean_path:
     written = storage.append_table(positions.clean_positions(reports), clean_path)
     storage.append_table(positions.positions_quarantine(reports), quarantine_path)
     return spark.read.parquet(written)
+
+
+def clean_positions_to_jdbc(spark: SparkSession, tables_dir: str, target: JdbcTarget) -> DataFrame:
+    """Append the kept reports to a database table (at-least-once) and return them."""
+    kept = positions.clean_positions(read_table(spark, tables_dir, "position_reports"))
+    sink_jdbc(kept, target, mode="append")
+    return kept
+
+
+def _validate(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    work = fresh_work_dir(spark, f"validate-{table}")
+    return validate_to_quarantine(spark, tables_dir, table, f"{work}/quarantine", f"{work}/passed")
+
+
+def validate_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User rows breaking the dump's rules, with the rules named; written to a quarantine table."""
+    return _validate(spark, tables_dir, "users")
+
+
+def validate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post rows breaking the dump's rules, with the rules named; written to a quarantine table."""
+    return _validate(spark, tables_dir, "posts")
+
+
+def validate_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comment rows breaking the dump's rules, with the rules named; written to a quarantine table."""
+    return _validate(spark, tables_dir, "comments")
+
+
+def validate_to_quarantine(spark: SparkSession, tables_dir: str, table: str, quarantine_path: str,
+                           passed_path: str) -> DataFrame:
+    """Check one dump table against its rules; append flagged rows (with the rule codes) to the
+    quarantine table and the rows that pass, unchanged, to ``passed_path``. Returns the flagged rows."""
+    distinct = {t: distinct_table(read_table(spark, tables_dir, t), t) for t in ("users", "posts", "comments")}
+    if table == "users":
+        result = quality.validate_users(distinct["users"])
+    elif table == "posts":
+        result = quality.validate_posts(distinct["posts"], distinct["users"])
+    elif table == "comments":
+        result = quality.validate_comments(distinct["comments"], distinct["posts"], distinct["users"])
+    else:
+        raise ValueError(f"no rules for table {table!r}")
+    storage.append_table(result.flagged, quarantine_path)
+    storage.append_table(result.passed, passed_path)
+    return storage.read_appended(spark, quarantine_path)

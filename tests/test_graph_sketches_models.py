@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from forumlens.operators import models
+from forumlens.operators.sketches import approx_heavy_commenters
 from forumlens.plans import jobs
 
 from conftest import data_root
@@ -126,7 +127,6 @@ def test_heavy_commenters_bounds(spark, tables):
 
 def test_heavy_commenters_with_tiny_counter_budget(spark):
     # With 3 counters per partition the summaries must prune; the bound N/(k+1) still holds.
-    from forumlens.operators.sketches import approx_heavy_commenters
     rows = [(i, 1, 0, "t", None, u, None) for i, u in enumerate([1] * 50 + [2] * 30 + list(range(100, 140)))]
     df = spark.createDataFrame(rows, "id long, post_id long, score int, text string, creation_date timestamp_ntz, "
                                      "user_id long, user_display_name string").repartition(3)
@@ -143,16 +143,22 @@ def test_editor_model_scores_every_user(spark):
     assert len(scores) == features.count()
     assert all(0.0 <= r.score <= 1.0 for r in scores)
     assert {r.split for r in scores} == {"train", "test"}
-    assert 0.0 <= result.test_auc <= 1.0
+    # Held-out users: the activity features carry real signal about the Editor badge.
+    assert result.test_auc > 0.6
 
 
-def test_clusters_assign_every_user_once(spark):
+def test_clusters_assign_every_user_once_and_beat_one_cluster(spark):
     tables_dir = str(data_root() / "sf0.01")
-    rows = jobs.user_activity_clusters(spark, tables_dir).collect()
+    features = models.activity_features(jobs.user_profile(spark, tables_dir))
+    rows = models.user_activity_clusters(features).collect()
     ids = [r.user_id for r in rows]
-    assert len(ids) == len(set(ids))
+    assert len(ids) == len(set(ids)) == features.count()
     assert {r.cluster for r in rows} <= set(range(5))
-    assert all(r.distance >= 0 for r in rows)
+    # One cluster's spread, by brute force: squared distances to the mean in standard units.
+    table = np.array([[getattr(r, c) for c in models.ACTIVITY_FEATURES] for r in features.collect()], dtype=float)
+    std = table.std(axis=0, ddof=1)
+    scaled = (table[:, std > 0] - table[:, std > 0].mean(axis=0)) / std[std > 0]
+    assert sum(r.distance ** 2 for r in rows) < 0.8 * float((scaled ** 2).sum())
 
 
 def test_forecast_covers_horizon(spark):
