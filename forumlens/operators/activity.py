@@ -84,3 +84,31 @@ def question_answer_summary(posts: DataFrame) -> DataFrame:
     joined = questions.join(answers, "question_id", "left")
     return joined.select("question_id", F.coalesce("answers", F.lit(0)).cast("bigint").alias("answers"),
                          "first_answer_at", hours_between("first_answer_at", "asked").alias("hours_to_first_answer"))
+
+
+def post_tags(posts: DataFrame) -> DataFrame:
+    """One row per (question id, tag) from the ``<a><b>`` tag text of questions."""
+    tags = F.regexp_extract_all(F.col("tags"), F.lit("<([^>]+)>"), 1)
+    return (posts.where((F.col("post_type_id") == 1) & F.col("tags").isNotNull())
+            .select(F.col("id").alias("question_id"), F.explode(F.array_distinct(tags)).alias("tag")))
+
+
+def user_tag_activity(posts: DataFrame) -> DataFrame:
+    """Per user and tag: questions asked, answers given, and the summed score of those posts.
+
+    An answer takes the tags of the question it answers. Answers are joined to the question's
+    tag rows by question id; a heavily answered question is split across tasks by adaptive
+    skew handling, and everything is then combined per (user, tag) map-side.
+    """
+    tags = post_tags(posts)
+    questions = (posts.where((F.col("post_type_id") == 1) & F.col("owner_user_id").isNotNull())
+                 .select(F.col("id").alias("question_id"), F.col("owner_user_id").alias("user_id"), "score",
+                         F.lit(1).alias("q"), F.lit(0).alias("a")))
+    answers = (posts.where((F.col("post_type_id") == 2) & F.col("owner_user_id").isNotNull()
+                           & F.col("parent_id").isNotNull())
+               .select(F.col("parent_id").alias("question_id"), F.col("owner_user_id").alias("user_id"), "score",
+                       F.lit(0).alias("q"), F.lit(1).alias("a")))
+    tagged = questions.unionByName(answers).join(tags, "question_id")
+    return (tagged.groupBy("user_id", "tag")
+            .agg(F.sum("q").cast("bigint").alias("questions"), F.sum("a").cast("bigint").alias("answers"),
+                 F.sum("score").cast("bigint").alias("score")))

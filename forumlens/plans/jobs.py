@@ -284,3 +284,8 @@ def user_activity_clusters(spark: SparkSession, tables_dir: str, as_of=AS_OF) ->
 def comment_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly comment volume: fitted history and forecast weeks after the regular span."""
     return models.comment_volume_forecast(_distinct(spark, tables_dir, "comments"))
+
+
+def user_tag_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions, answers and summed score per user and tag."""
+    return activity.user_tag_activity(_distinct(spark, tables_dir, "posts"))

@@ -26,17 +26,31 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for large inputs on many executors: start shuffles with many partitions and let
+# adaptive execution merge them to about 256 MB each, read files in 256 MB splits, and treat a
+# partition as skewed (and split it) once it is 4 times the median and over 512 MB.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.shuffle.partitions": "8192",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "forumlens",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  cluster_defaults: bool = False) -> SparkSession:
     """Create or fetch a session with the settings above.
 
-    On a cluster, leave ``master`` unset so spark-submit decides, and leave the shuffle partition
-    count to adaptive execution unless a size is known.
+    On a cluster, leave ``master`` unset so spark-submit decides, and pass
+    ``cluster_defaults=True`` for partition sizing suited to terabytes of input.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in DEFAULT_CONF.items():
+    for key, value in {**DEFAULT_CONF, **(CLUSTER_CONF if cluster_defaults else {})}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
