@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlens.operators import activity, badges, comments, graph, models, positions, posts, quality, sketches, users
-from forumlens.operators.dedup import distinct_table
+from forumlens.operators.dedup import distinct_projection, distinct_table
 from forumlens.plans import profile
 from forumlens.sources.dump import read_table
 
@@ -22,8 +22,10 @@ def dump_tables(spark: SparkSession, tables_dir: str) -> profile.DumpTables:
     return profile.DumpTables(*(read_table(spark, tables_dir, t) for t in ("users", "posts", "comments", "badges")))
 
 
-def _distinct(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return distinct_table(read_table(spark, tables_dir, name), name)
+def _distinct(spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct rows of a table; with ``columns``, only those (plus the copy key) are kept."""
+    raw = read_table(spark, tables_dir, name)
+    return distinct_projection(raw, name, columns) if columns else distinct_table(raw, name)
 
 
 # Profile and its variants.
@@ -107,22 +109,22 @@ def last_commented_post(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def badge_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct award with Editor and Critic indicators."""
-    return badges.badge_indicators(_distinct(spark, tables_dir, "badges"))
+    return badges.badge_indicators(_distinct(spark, tables_dir, "badges", ["user_id", "name"]))
 
 
 def badge_flags_any(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per holder: holds Editor, holds Critic."""
-    return badges.badge_flags_any(_distinct(spark, tables_dir, "badges"))
+    return badges.badge_flags_any(_distinct(spark, tables_dir, "badges", ["user_id", "name"]))
 
 
 def badge_flags_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per holder: flags of the lowest-id award."""
-    return badges.badge_flags_first(_distinct(spark, tables_dir, "badges"))
+    return badges.badge_flags_first(_distinct(spark, tables_dir, "badges", ["user_id", "name"]))
 
 
 def badge_counts_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Awards and holders per badge name and class."""
-    return badges.badge_counts_by_name(_distinct(spark, tables_dir, "badges"))
+    return badges.badge_counts_by_name(_distinct(spark, tables_dir, "badges", ["user_id", "name", "class", "date"]))
 
 
 # Comment features.
@@ -288,4 +290,5 @@ def comment_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_tag_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Questions, answers and summed score per user and tag."""
-    return activity.user_tag_activity(_distinct(spark, tables_dir, "posts"))
+    return activity.user_tag_activity(_distinct(spark, tables_dir, "posts",
+                                                ["post_type_id", "parent_id", "owner_user_id", "score", "tags"]))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from forumlens.plans import jobs
+from forumlens.plans import jobs, writing_jobs
 from forumlens.streaming import jobs as stream_jobs
 from forumlens.streaming.jobs import StreamPaths
 
@@ -48,6 +48,7 @@ def test_stream_survives_restart_and_batching(spark, tmp_path, name, batch):
         _split(spark, source, arriving, t, parts=4, first=False)
     resumed = run(spark, arriving, paths=paths, max_files_per_trigger=1)
     fresh = run(spark, source, paths=StreamPaths(str(tmp_path / "fresh")))
-    expected = getattr(jobs, batch)(spark, source) if batch else fresh
+    batch_job = getattr(jobs, batch, None) or getattr(writing_jobs, batch, None) if batch else None
+    expected = batch_job(spark, source) if batch_job else fresh
     assert_same_rows(resumed, expected.columns, spark_rows(expected))
     assert_same_rows(fresh, expected.columns, spark_rows(expected))
