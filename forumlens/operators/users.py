@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumlens.operators.ordering import sequence_within_key
 from forumlens.schemas import USERS
 
 USER_COLUMNS = [f.name for f in USERS.fields]
@@ -43,23 +44,25 @@ def latest_user_version(users: DataFrame) -> DataFrame:
     return best.select("row.*")
 
 
-def user_versions_history(users: DataFrame) -> DataFrame:
+def user_versions_history(users: DataFrame, partitions: int | None = None) -> DataFrame:
     """A validity history: every distinct user row with version number, validity span, current flag.
 
     Versions of one id are ordered by last_access_date (nulls first), reputation, views, and
-    then the remaining columns so that the order is total.
+    then the remaining columns so that the order is total. The numbering does not gather an id
+    into one task (see :func:`forumlens.operators.ordering.sequence_within_key`), so an id with
+    very many versions is still spread over many tasks.
     """
     distinct = users.dropDuplicates()
-    order = Window.partitionBy("id").orderBy(
-        F.col("last_access_date").asc_nulls_first(), F.col("reputation").asc(), F.col("views").asc(),
-        *[F.col(c).asc_nulls_first() for c in USER_COLUMNS if c not in ("id", "last_access_date",
-                                                                         "reputation", "views")])
-    return distinct.select(
+    order = [F.col("last_access_date").asc_nulls_first(), F.col("reputation").asc(), F.col("views").asc(),
+             *[F.col(c).asc_nulls_first() for c in USER_COLUMNS if c not in ("id", "last_access_date",
+                                                                              "reputation", "views")]]
+    numbered = sequence_within_key(distinct, "id", order, ["last_access_date"], partitions)
+    return numbered.select(
         *USER_COLUMNS,
-        F.row_number().over(order).cast("int").alias("version"),
+        F.col("_seq").cast("int").alias("version"),
         F.col("last_access_date").alias("valid_from"),
-        F.lead("last_access_date").over(order).alias("valid_to"),
-        F.lead(F.lit(1)).over(order).isNull().alias("is_current"),
+        F.col("_next_last_access_date").alias("valid_to"),
+        F.col("_is_last").alias("is_current"),
     )
 
 

@@ -133,15 +133,14 @@ def profile_join_audit(tables: DumpTables, as_of=DEFAULT_AS_OF, days: int = DEFA
     """
     tables = tables.distinct()
     posts = post_features(tables.posts, as_of, days)
+    rates = comment_features(tables.comments)
     steps = [
         ("last_commented_post", posts.select("owner_user_id", "Last_creationDate"), "owner_user_id"),
         ("total_posts", posts.select("owner_user_id", "TotalPostsCount"), "owner_user_id"),
         ("recent_posts", posts.select("owner_user_id", "PostsCountLast90Days"), "owner_user_id"),
         ("badge_flags", badge_flags_any(tables.badges), "user_id"),
-        ("rate_over_span", comment_features(tables.comments).select("user_id", "AverageComment_OverPeriod"),
-         "user_id"),
-        ("rate_over_active_months",
-         comment_features(tables.comments).select("user_id", "AverageValue_OverActiveMonths"), "user_id"),
+        ("rate_over_span", rates.select("user_id", "AverageComment_OverPeriod"), "user_id"),
+        ("rate_over_active_months", rates.select("user_id", "AverageValue_OverActiveMonths"), "user_id"),
     ]
     frame = profile_users(tables.users)
     audits = [_audit_step(frame, 0, "users")]
