@@ -90,6 +90,12 @@ def comment_features(comments: DataFrame) -> DataFrame:
     )
 
 
+def sort_by_activity(comments: DataFrame) -> DataFrame:
+    """Commenters with their comment counts, most active first (ties by user id)."""
+    counts = _authored(comments).groupBy("user_id").agg(F.count(F.lit(1)).alias("comment_count"))
+    return counts.orderBy(F.col("comment_count").desc(), F.col("user_id").asc())
+
+
 def top_commenters(comments: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` users with the most comments, ties to the smaller user id.
 

@@ -32,6 +32,7 @@ from forumlens.operators.posts import DEFAULT_AS_OF, DEFAULT_DAYS
 from forumlens.operators.positions import rejection_reason, valid_position
 from forumlens.operators.users import USER_COLUMNS, newest_first_key
 from forumlens.plans.profile import PROFILE_COLUMNS, profile_users
+from forumlens.plans.publish import PROFILE_KEY
 from forumlens.operators.joins import enrich_many
 from forumlens.schemas import ALL_TABLES
 from forumlens.session import fresh_work_dir
@@ -255,16 +256,30 @@ def _table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def refresh_profile(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Join the maintained feature tables onto the distinct users, as a new profile version."""
+    """Upsert the profile rows that changed since the last refresh into the profile table.
+
+    The fresh profile joins the maintained feature tables onto the distinct users. A profile
+    key (Id, LastAccessDate, Reputation, Views) is changed when its rows differ between the
+    fresh profile and the table; all fresh rows of changed keys replace the table's rows of
+    those keys, and new keys are added. Unchanged rows are not rewritten by the comparison.
+    """
     users = distinct_table(spark.read.schema(ALL_TABLES["users"].schema).parquet(paths.table("users")), "users")
     posts = _table_or_empty(spark, paths.table("post_counts"), POST_COUNTS_SCHEMA).select(
         "owner_user_id", "Last_creationDate", "TotalPostsCount", "PostsCountLast90Days")
     flags = _table_or_empty(spark, paths.table("badge_flags"), BADGE_FLAGS_SCHEMA)
     rates = _table_or_empty(spark, paths.table("comment_rates"), COMMENT_RATES_SCHEMA)
-    profile = enrich_many(profile_users(users), [(posts, "owner_user_id"), (flags, "user_id"), (rates, "user_id")],
-                          "Id").select(*PROFILE_COLUMNS)
-    storage.write_table(profile, paths.table("user_profile"), mode="overwrite")
-    return storage.read_table(spark, paths.table("user_profile"))
+    fresh = enrich_many(profile_users(users), [(posts, "owner_user_id"), (flags, "user_id"), (rates, "user_id")],
+                        "Id").select(*PROFILE_COLUMNS)
+    table = paths.table("user_profile")
+    if storage.committed_run(spark, table):
+        current = storage.read_table(spark, table)
+        differing = fresh.subtract(current).unionByName(current.subtract(fresh))
+        keys = differing.select(*PROFILE_KEY).distinct()
+        changed = fresh.join(keys, [fresh[k].eqNullSafe(keys[k]) for k in PROFILE_KEY], "left_semi")
+        upsert(changed, table, PROFILE_KEY)
+    else:
+        storage.write_table(fresh, table)
+    return storage.read_table(spark, table)
 
 
 def user_profile_stream(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,

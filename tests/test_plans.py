@@ -11,7 +11,10 @@ import re
 
 import pytest
 
+from forumlens.operators.positions import clean_positions
 from forumlens.plans import jobs
+from forumlens.plans.profile import user_profile
+from forumlens.sources.dump import read_table
 
 from conftest import data_root
 
@@ -51,9 +54,16 @@ def test_flagship_plan_shape(spark, tables_dir, capsys):
 
 
 def test_position_cleaning_filters_in_the_scan(spark, tables_dir, capsys):
-    from forumlens.operators.positions import clean_positions
-    from forumlens.sources.dump import read_table
     plan = plan_text(clean_positions(read_table(spark, tables_dir, "position_reports")), capsys)
     pushed = re.search(r"PushedFilters: \[([^\]]*)\]", plan).group(1)
     for part in ("IsNotNull(latitude)", "GreaterThanOrEqual(latitude,-90.0)", "LessThanOrEqual(longitude,180.0)"):
         assert part in pushed
+
+
+def test_merge_strategy_forces_sort_merge_joins_with_the_same_rows(spark, tables_dir, capsys):
+    tables = jobs.dump_tables(spark, tables_dir)
+    merged = user_profile(tables, join_strategy="merge")
+    plan = plan_text(merged, capsys)
+    assert len(re.findall(r"^\(\d+\) SortMergeJoin", plan, re.M)) == 3 and "BroadcastHashJoin" not in plan
+    default = user_profile(tables)
+    assert sorted(map(tuple, merged.collect()), key=repr) == sorted(map(tuple, default.collect()), key=repr)
