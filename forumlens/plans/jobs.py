@@ -2,7 +2,7 @@
 
 Each function takes a session and the folder holding the Parquet tables (``users.parquet``,
 ``posts.parquet`` and so on) and returns the job's result as a lazy DataFrame. Jobs that write
-outputs live in :mod:`forumlens.plans.staging` and :mod:`forumlens.plans.publish`.
+outputs are in :mod:`forumlens.plans.writing_jobs`, streams in :mod:`forumlens.streaming.jobs`.
 """
 
 from __future__ import annotations
