@@ -64,11 +64,15 @@ def build_session(master: str | None = None, app_name: str = "forumlens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is unset (local runs and tests), a fresh local folder is made and set, so
-    that jobs still cut lineage with reliable checkpoints. A cluster must set it to shared storage.
+    In local mode (tests, a laptop) an unset setting is replaced by a fresh local folder, so
+    jobs still cut lineage with reliable checkpoints. On a cluster the setting must name shared
+    storage: a folder on one machine would not survive the loss of that machine, so an unset
+    setting is an error there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS or object storage)")
         root = tempfile.mkdtemp(prefix="forumlens-ckpt-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
