@@ -112,3 +112,20 @@ def user_tag_activity(posts: DataFrame) -> DataFrame:
     return (tagged.groupBy("user_id", "tag")
             .agg(F.sum("q").cast("bigint").alias("questions"), F.sum("a").cast("bigint").alias("answers"),
                  F.sum("score").cast("bigint").alias("score")))
+
+
+def comment_thread_summary(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per commented post: comments, distinct commenters, and the comments its owner wrote.
+
+    Comments are first reduced to one row per (post, author), so a post with a huge thread or
+    a prolific commenter costs one row per pair before the join to the post owners.
+    """
+    per_author = comments.groupBy("post_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    owners = posts.select(F.col("id").alias("post_id"), "owner_user_id").dropDuplicates(["post_id"])
+    joined = per_author.join(owners, "post_id")
+    summary = joined.groupBy("post_id").agg(
+        F.sum("n").cast("bigint").alias("comments"),
+        F.count("user_id").cast("bigint").alias("commenters"),
+        F.coalesce(F.sum(F.when(F.col("user_id") == F.col("owner_user_id"), F.col("n"))), F.lit(0)).cast("bigint")
+        .alias("owner_comments"))
+    return summary.withColumn("owner_share", F.col("owner_comments") / F.col("comments"))

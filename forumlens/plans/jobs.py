@@ -292,3 +292,14 @@ def user_tag_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Questions, answers and summed score per user and tag."""
     return activity.user_tag_activity(_distinct(spark, tables_dir, "posts",
                                                 ["post_type_id", "parent_id", "owner_user_id", "score", "tags"]))
+
+
+def comment_thread_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comments, commenters and the owner's own comments per commented post."""
+    return activity.comment_thread_summary(_distinct(spark, tables_dir, "posts", ["owner_user_id"]),
+                                           _distinct(spark, tables_dir, "comments", ["post_id", "user_id"]))
+
+
+def vehicle_trip_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Span, reports and distance per vehicle trip."""
+    return positions.vehicle_trip_segments(read_table(spark, tables_dir, "position_reports"))
