@@ -79,8 +79,8 @@ def sink_csv_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def posts_by_month_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct posts written one folder per creation month; rows per month folder."""
     path = fresh_work_dir(spark, "posts-by-month")
-    publish.write_posts_by_month(read_table(spark, tables_dir, "posts"), path)
-    return publish.posts_month_counts(spark, path)
+    staging.write_posts_by_month(read_table(spark, tables_dir, "posts"), path)
+    return staging.posts_month_counts(spark, path)
 
 
 def clean_positions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -131,8 +131,8 @@ def test_staging_refuses_replacement_and_resume_skips_complete_tables(spark, tmp
 def test_month_partitions_prune_to_one_month(spark, tmp_path, capsys):
     path = str(tmp_path / "by-month")
     posts = spark.read.parquet(str(data_root() / "odd" / "posts.parquet"))
-    publish.write_posts_by_month(posts, path)
-    table = publish.read_posts_by_month(spark, path)
+    staging.write_posts_by_month(posts, path)
+    table = staging.read_posts_by_month(spark, path)
     june = table.where(F.col("creation_month") == F.lit("2021-06-01").cast("date"))
     june.explain()
     assert "PartitionFilters: [isnotnull(creation_month" in capsys.readouterr().out
