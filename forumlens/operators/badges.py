@@ -44,3 +44,25 @@ def badge_counts_by_name(badges: DataFrame) -> DataFrame:
                  F.count_distinct("user_id").alias("holders"),
                  F.min("date").alias("first_awarded"),
                  F.max("date").alias("last_awarded")))
+
+
+def first_badge_latency(badges: DataFrame, users: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per badge name (as stored): holders among known users, and the days from a holder's
+    sign-up to their first award of that badge: minimum, mean, approximate median and 90th
+    percentile (rank error at most holders / ``accuracy``).
+
+    Awards are reduced to each (name, user) pair's first award before the join with the
+    one-row-per-user sign-up table, so a badge held by very many users costs one row per holder.
+    """
+    signup = users.groupBy(F.col("id").alias("user_id")).agg(F.min("creation_date").alias("signed_up"))
+    first = (badges.where(F.col("user_id").isNotNull())
+             .groupBy("name", "user_id").agg(F.min("date").alias("first_award")))
+    days = (first.join(signup, "user_id")
+            .select("name", (F.timestamp_diff("MICROSECOND", F.col("signed_up"), F.col("first_award"))
+                             .cast("double") / F.lit(86_400_000_000.0)).alias("days")))
+    return days.groupBy("name").agg(
+        F.count(F.lit(1)).alias("holders"),
+        F.min("days").alias("min_days"),
+        F.avg("days").alias("mean_days"),
+        F.percentile_approx("days", F.lit(0.5), accuracy).alias("median_days"),
+        F.percentile_approx("days", F.lit(0.9), accuracy).alias("p90_days"))

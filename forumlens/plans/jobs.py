@@ -303,3 +303,9 @@ def comment_thread_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vehicle_trip_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Span, reports and distance per vehicle trip."""
     return positions.vehicle_trip_segments(read_table(spark, tables_dir, "position_reports"))
+
+
+def first_badge_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from sign-up to the first award of each badge."""
+    return badges.first_badge_latency(_distinct(spark, tables_dir, "badges", ["user_id", "name", "date"]),
+                                      _distinct(spark, tables_dir, "users"))

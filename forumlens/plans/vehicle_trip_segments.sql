@@ -4,6 +4,6 @@ WITH clean AS (
   WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND NOT (latitude = 0 AND longitude = 0))
 SELECT vehicle_id, trip_id, min(recorded_at) AS first_report, max(recorded_at) AS last_report,
        count(*)::BIGINT AS reports, max(distance_along_trip) - min(distance_along_trip) AS distance_m,
-       date_diff('second', min(recorded_at), max(recorded_at)) / 60.0 AS minutes
+       (epoch_us(max(recorded_at)) - epoch_us(min(recorded_at))) / 60000000.0 AS minutes
 FROM clean WHERE trip_id IS NOT NULL
 GROUP BY vehicle_id, trip_id

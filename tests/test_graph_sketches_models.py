@@ -169,3 +169,26 @@ def test_forecast_covers_horizon(spark):
     assert all(r.predicted >= 0 and r.comments is None for r in future)
     fitted = [r for r in rows if r.kind == "fitted"]
     assert fitted and all(r.comments is not None for r in fitted)
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.1"])
+def test_first_badge_latency_against_exact_days(spark, tables):
+    tables_dir = str(data_root() / tables)
+    exact = duckdb.sql(f"""
+        WITH u AS (SELECT id, min(creation_date) AS s FROM read_parquet('{tables_dir}/users.parquet') GROUP BY id),
+        f AS (SELECT name, user_id, min(date) AS a FROM read_parquet('{tables_dir}/badges.parquet')
+              WHERE user_id IS NOT NULL GROUP BY name, user_id)
+        SELECT name, list((epoch_us(a) - epoch_us(s)) / 86400000000.0 ORDER BY 1) FROM f JOIN u ON f.user_id = u.id
+        GROUP BY name""").fetchall()
+    got = {r.name: r for r in jobs.first_badge_latency(spark, tables_dir).collect()}
+    assert set(got) == {name for name, _ in exact}
+    for name, days in exact:
+        days = sorted(days)
+        row = got[name]
+        n = len(days)
+        assert row.holders == n
+        assert math.isclose(row.min_days, days[0], abs_tol=1e-9)
+        assert math.isclose(row.mean_days, sum(days) / n, rel_tol=1e-9, abs_tol=1e-9)
+        for q, value in ((0.5, row.median_days), (0.9, row.p90_days)):
+            positions = [i + 1 for i, d in enumerate(days) if math.isclose(d, value, abs_tol=1e-9)]
+            assert positions and min(abs(p - math.ceil(q * n)) for p in positions) <= max(1, 0.01 * n)
