@@ -48,13 +48,14 @@ def user_versions_history(users: DataFrame, partitions: int | None = None) -> Da
     """A validity history: every distinct user row with version number, validity span, current flag.
 
     Versions of one id are ordered by last_access_date (nulls first), reputation, views, and
-    then the remaining columns so that the order is total. The numbering does not gather an id
+    then the remaining columns (descending, nulls last) so that the order is total and the
+    current version is exactly the row :func:`latest_user_version` keeps. The numbering does not gather an id
     into one task (see :func:`forumlens.operators.ordering.sequence_within_key`), so an id with
     very many versions is still spread over many tasks.
     """
     distinct = users.dropDuplicates()
     order = [F.col("last_access_date").asc_nulls_first(), F.col("reputation").asc(), F.col("views").asc(),
-             *[F.col(c).asc_nulls_first() for c in USER_COLUMNS if c not in ("id", "last_access_date",
+             *[F.col(c).desc_nulls_last() for c in USER_COLUMNS if c not in ("id", "last_access_date",
                                                                               "reputation", "views")]]
     numbered = sequence_within_key(distinct, "id", order, ["last_access_date"], partitions)
     return numbered.select(
