@@ -129,35 +129,36 @@ def profile_diff(tables: DumpTables, old_as_of="2021-03-31", new_as_of=DEFAULT_A
 def profile_join_audit(tables: DumpTables, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
     """Row count, distinct ids and repeated ids after each enrichment step, seven rows.
 
-    Any difference between steps means a join fanned out or dropped rows.
+    A left join multiplies each base row by the number of matching feature rows (at least one),
+    so every step's counts follow from per-id row counts: the users' rows per id and each
+    feature table's rows per key. Those small tables (one row per id) are joined once and the
+    seven steps are read off cumulative products, instead of running seven join chains. Any
+    difference between steps means a feature table repeats a key.
     """
     tables = tables.distinct()
     posts = post_features(tables.posts, as_of, days)
     rates = comment_features(tables.comments)
-    steps = [
-        ("last_commented_post", posts.select("owner_user_id", "Last_creationDate"), "owner_user_id"),
-        ("total_posts", posts.select("owner_user_id", "TotalPostsCount"), "owner_user_id"),
-        ("recent_posts", posts.select("owner_user_id", "PostsCountLast90Days"), "owner_user_id"),
+    features = [
+        ("last_commented_post", posts, "owner_user_id"),
+        ("total_posts", posts, "owner_user_id"),
+        ("recent_posts", posts, "owner_user_id"),
         ("badge_flags", badge_flags_any(tables.badges), "user_id"),
-        ("rate_over_span", rates.select("user_id", "AverageComment_OverPeriod"), "user_id"),
-        ("rate_over_active_months", rates.select("user_id", "AverageValue_OverActiveMonths"), "user_id"),
+        ("rate_over_span", rates, "user_id"),
+        ("rate_over_active_months", rates, "user_id"),
     ]
-    frame = profile_users(tables.users)
-    audits = [_audit_step(frame, 0, "users")]
-    for i, (name, feature, key) in enumerate(steps, start=1):
-        frame = enrich_many(frame, [(feature, key)], "Id")
-        audits.append(_audit_step(frame, i, name))
-    result = audits[0]
-    for a in audits[1:]:
-        result = result.unionByName(a)
-    return result
-
-
-def _audit_step(frame: DataFrame, step: int, name: str) -> DataFrame:
-    per_id = frame.groupBy("Id").agg(F.count(F.lit(1)).alias("n"))
-    return per_id.agg(
-        F.sum("n").cast("bigint").alias("row_count"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_ids"),
-        F.count_if(F.col("n") > 1).cast("bigint").alias("repeated_ids"),
-    ).select(F.lit(step).cast("int").alias("step"), F.lit(name).alias("step_name"),
-             "row_count", "distinct_ids", "repeated_ids")
+    per_id = profile_users(tables.users).groupBy("Id").agg(F.count(F.lit(1)).alias("m0"))
+    for i, (_, feature, key) in enumerate(features, start=1):
+        counts = feature.groupBy(F.col(key).alias("Id")).agg(F.count(F.lit(1)).alias(f"c{i}"))
+        per_id = per_id.join(counts, "Id", "left")
+    rows = [F.col("m0")]
+    for i in range(1, len(features) + 1):
+        rows.append(rows[-1] * F.greatest(F.coalesce(F.col(f"c{i}"), F.lit(0)), F.lit(1)))
+    per_step = per_id.select(*[r.alias(f"r{i}") for i, r in enumerate(rows)])
+    wide = per_step.agg(F.count(F.lit(1)).alias("ids"),
+                        *[F.sum(f"r{i}").alias(f"n{i}") for i in range(len(rows))],
+                        *[F.count_if(F.col(f"r{i}") > 1).alias(f"k{i}") for i in range(len(rows))])
+    names = ["users"] + [name for name, _, _ in features]
+    stack = ", ".join(f"{i}, '{name}', n{i}, ids, k{i}" for i, name in enumerate(names))
+    out = wide.selectExpr(f"stack({len(names)}, {stack}) as (step, step_name, row_count, distinct_ids, repeated_ids)")
+    return out.select(F.col("step").cast("int"), "step_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                                               for c in ("row_count", "distinct_ids", "repeated_ids")])
