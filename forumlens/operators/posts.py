@@ -46,17 +46,23 @@ def last_commented_post(posts: DataFrame, minimum: int = 1) -> DataFrame:
 
 
 def post_features(posts: DataFrame, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS,
-                  minimum: int = 1) -> DataFrame:
+                  minimum: int = 1, extra_recent: dict | None = None) -> DataFrame:
     """All three post features in one scan and one aggregation, one row per owner.
 
     An owner with posts but none recent gets a null (not 0) recent count, and one with no
     commented post a null Last_creationDate, exactly as if the three features were joined
-    separately.
+    separately. ``extra_recent`` maps column names to further as-of dates whose recent counts
+    are computed in the same aggregation.
     """
-    recent = F.col("creation_date") >= cutoff_timestamp(as_of, days)
+    def recent_count(date) -> F.Column:
+        hit = F.col("creation_date") >= cutoff_timestamp(date, days)
+        return F.nullif(F.count_if(hit), F.lit(0)).cast("bigint")
+
     commented = F.col("comment_count") >= F.lit(minimum)
+    extra = [recent_count(date).alias(name) for name, date in (extra_recent or {}).items()]
     return (posts.where(F.col("owner_user_id").isNotNull())
             .groupBy("owner_user_id")
             .agg(F.max(F.when(commented, F.col("creation_date"))).alias("Last_creationDate"),
                  F.count(F.lit(1)).alias("TotalPostsCount"),
-                 F.nullif(F.count_if(recent), F.lit(0)).cast("bigint").alias("PostsCountLast90Days")))
+                 recent_count(as_of).alias("PostsCountLast90Days"),
+                 *extra))

@@ -115,14 +115,19 @@ def profile_diff(tables: DumpTables, old_as_of="2021-03-31", new_as_of=DEFAULT_A
                  days: int = DEFAULT_DAYS) -> DataFrame:
     """Ids whose features differ between two as-of dates, with the changed feature names.
 
-    Null against non-null counts as a change; two nulls are equal.
+    Null against non-null counts as a change; two nulls are equal. Both dates come from one
+    pass: the posts aggregation carries the recent-post count for each cutoff, and the other
+    features, which do not depend on the date, are computed and joined once.
     """
     tables = tables.distinct()
-    old = features_by_id(tables, old_as_of, days)
-    new = features_by_id(tables, new_as_of, days)
-    joined = new.alias("n").join(old.alias("o"), "Id")
-    changed = F.concat_ws(",", *[F.when(~F.col(f"n.{f}").eqNullSafe(F.col(f"o.{f}")), F.lit(f))
-                                 for f in FEATURE_NAMES])
+    posts = post_features(tables.posts, old_as_of, days, extra_recent={"_new_recent": new_as_of})
+    flags = badge_flags_any(tables.badges)
+    rates = comment_features(tables.comments)
+    ids = tables.users.select(F.col("id").alias("Id")).distinct()
+    joined = enrich_many(ids, [(posts, "owner_user_id"), (flags, "user_id"), (rates, "user_id")], "Id")
+    new_value = {name: F.col(name) for name in FEATURE_NAMES}
+    new_value["PostsCountLast90Days"] = F.col("_new_recent")
+    changed = F.concat_ws(",", *[F.when(~new_value[f].eqNullSafe(F.col(f)), F.lit(f)) for f in FEATURE_NAMES])
     return joined.select("Id", changed.alias("changed")).where(F.col("changed") != "")
 
 
