@@ -19,25 +19,28 @@ def _zeros(**values: F.Column) -> list[F.Column]:
 
 
 def site_monthly_activity(users: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:
-    """New users, questions, answers, comments and distinct active users per calendar month."""
+    """New users, questions, answers, comments and distinct active users per calendar month.
+
+    Posts and comments are each scanned once: their rows are combined per (month, author)
+    map-side, which gives the month's counts and, from the non-null authors, its active users.
+    """
+    acts = (posts.select(F.col("owner_user_id").alias("uid"), "creation_date",
+                         (F.col("post_type_id") == 1).cast("int").alias("q"),
+                         (F.col("post_type_id") == 2).cast("int").alias("a"), F.lit(0).alias("c"))
+            .unionByName(comments.select(F.col("user_id").alias("uid"), "creation_date",
+                                         F.lit(0).alias("q"), F.lit(0).alias("a"), F.lit(1).alias("c")))
+            .where(F.col("creation_date").isNotNull()))
+    per_author = (acts.groupBy(month_start("creation_date").alias("month"), "uid")
+                  .agg(F.sum("q").alias("q"), F.sum("a").alias("a"), F.sum("c").alias("c")))
+    activity = (per_author.groupBy("month")
+                .agg(F.sum("q").alias("q"), F.sum("a").alias("a"), F.sum("c").alias("c"),
+                     F.count("uid").alias("active")))
     signup = (users.groupBy("id").agg(F.min("creation_date").alias("ts"))
               .where(F.col("ts").isNotNull())
               .groupBy(month_start("ts").alias("month")).agg(F.count(F.lit(1)).alias("n")))
-    post_months = (posts.where(F.col("creation_date").isNotNull())
-                   .groupBy(month_start("creation_date").alias("month"))
-                   .agg(F.count_if(F.col("post_type_id") == 1).alias("q"),
-                        F.count_if(F.col("post_type_id") == 2).alias("a")))
-    comment_months = (comments.where(F.col("creation_date").isNotNull())
-                      .groupBy(month_start("creation_date").alias("month")).agg(F.count(F.lit(1)).alias("n")))
-    actors = (posts.select(F.col("owner_user_id").alias("uid"), "creation_date")
-              .unionByName(comments.select(F.col("user_id").alias("uid"), "creation_date"))
-              .where(F.col("uid").isNotNull() & F.col("creation_date").isNotNull())
-              .select("uid", month_start("creation_date").alias("month")).distinct()
-              .groupBy("month").agg(F.count(F.lit(1)).alias("n")))
     parts = (signup.select("month", *_zeros(new_users=F.col("n")))
-             .unionByName(post_months.select("month", *_zeros(questions=F.col("q"), answers=F.col("a"))))
-             .unionByName(comment_months.select("month", *_zeros(comments=F.col("n"))))
-             .unionByName(actors.select("month", *_zeros(active_users=F.col("n")))))
+             .unionByName(activity.select("month", *_zeros(questions=F.col("q"), answers=F.col("a"),
+                                                           comments=F.col("c"), active_users=F.col("active")))))
     monthly = parts.groupBy("month").agg(*[F.sum(c).cast("bigint").alias(c) for c in _MONTHLY])
     return monthly.where(sum((F.col(c) for c in _MONTHLY), F.lit(0)) > 0)
 
