@@ -52,3 +52,19 @@ def test_stream_survives_restart_and_batching(spark, tmp_path, name, batch):
     expected = batch_job(spark, source) if batch_job else fresh
     assert_same_rows(resumed, expected.columns, spark_rows(expected))
     assert_same_rows(fresh, expected.columns, spark_rows(expected))
+
+
+def test_profile_stream_users_arriving_after_their_activity(spark, tmp_path):
+    source = str(data_root() / "odd")
+    arriving = str(tmp_path / "arriving")
+    paths = StreamPaths(str(tmp_path / "state"))
+    for t in ("posts", "comments", "badges"):
+        _split(spark, source, arriving, t, parts=2, first=True)
+        _split(spark, source, arriving, t, parts=2, first=False)
+    spark.read.parquet(f"{source}/users.parquet").limit(0).write.parquet(f"{arriving}/users.parquet")
+    stream_jobs.user_profile_stream(spark, arriving, paths=paths)
+    _split(spark, source, arriving, "users", parts=2, first=True)
+    _split(spark, source, arriving, "users", parts=2, first=False)
+    resumed = stream_jobs.user_profile_stream(spark, arriving, paths=paths)
+    expected = jobs.user_profile(spark, source)
+    assert_same_rows(resumed, expected.columns, spark_rows(expected))
