@@ -105,12 +105,6 @@ def profile_preview(profile: DataFrame, n: int = 20) -> DataFrame:
                            F.col("Reputation").asc(), F.col("Views").asc()).limit(n)
 
 
-def features_by_id(tables: DumpTables, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
-    """The seven features per distinct user id (features never differ between versions of an id)."""
-    ids = tables.users.select(F.col("id").alias("Id")).distinct()
-    return enrich_many(ids, feature_tables(tables, as_of, days), "Id").select("Id", *FEATURE_NAMES)
-
-
 def profile_diff(tables: DumpTables, old_as_of="2021-03-31", new_as_of=DEFAULT_AS_OF,
                  days: int = DEFAULT_DAYS) -> DataFrame:
     """Ids whose features differ between two as-of dates, with the changed feature names.
