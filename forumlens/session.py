@@ -85,15 +85,6 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/forumlens-work/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local folder can be inspected by the Python process."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one Parquet input table inside a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet")

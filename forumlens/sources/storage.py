@@ -26,11 +26,6 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
@@ -56,11 +51,6 @@ def committed_run(spark: SparkSession, table_path: str) -> str | None:
     return f"{table_path.rstrip('/')}/{done[-1]}" if done else None
 
 
-def has_partial_run(spark: SparkSession, table_path: str) -> bool:
-    """True when some write folder has no commit marker (an interrupted write)."""
-    return any(not ok for _, ok in run_folders(spark, table_path))
-
-
 def new_run_path(table_path: str) -> str:
     """A fresh write folder, sorting after every earlier one."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")

@@ -9,14 +9,17 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from forumlens.operators.comments import sort_by_activity
 from forumlens.operators.dedup import one_per_key
-from forumlens.plans import publish, staging
+from forumlens.operators.positions import clean_positions, filter_coordinate_range, filter_zero_coordinates
+from forumlens.plans import publish, staging, writing_jobs
 from forumlens.plans.jobs import dump_tables
 from forumlens.plans.profile import user_profile
 from forumlens.schemas import POSITION_REPORTS, USERS
 from forumlens.sources import storage
 from forumlens.sources.files import scan_csv, scan_delimited, sink_csv
 from forumlens.sources.jdbc import embedded_database, scan_jdbc, sink_jdbc
+from forumlens.sources.dump import read_table
 from forumlens.sources.xml import scan_xml
 
 from conftest import data_root
@@ -156,3 +159,32 @@ def test_profile_merge_is_idempotent(spark, tmp_path):
     second = publish.upsert_profile_table(path, user_profile(tables, "2021-06-30"), "2021-06-30")
     assert sorted(map(tuple, first.collect()), key=str) == sorted(map(tuple, second.collect()), key=str)
     assert {r.updated_as_of for r in second.collect()} == {dt.date(2021, 6, 30)}
+
+
+def test_position_filters_compose_to_cleaning(spark):
+    reports = read_table(spark, str(data_root() / "odd"), "position_reports")
+    composed = filter_zero_coordinates(filter_coordinate_range(reports))
+    assert sorted(map(tuple, composed.collect()), key=repr) == sorted(map(tuple, clean_positions(reports).collect()),
+                                                                      key=repr)
+
+
+def test_cleaned_positions_append_to_tables_and_database(spark, tmp_path):
+    tables_dir = str(data_root() / "odd")
+    kept = clean_positions(read_table(spark, tables_dir, "position_reports"))
+    clean_path, quarantine_path = str(tmp_path / "clean"), str(tmp_path / "quarantine")
+    writing_jobs.clean_positions_to_tables(spark, tables_dir, clean_path, quarantine_path)
+    writing_jobs.clean_positions_to_tables(spark, tables_dir, clean_path, quarantine_path)
+    assert storage.read_appended(spark, clean_path).count() == 2 * kept.count()
+    total = read_table(spark, tables_dir, "position_reports").count()
+    assert storage.read_appended(spark, quarantine_path).count() == 2 * (total - kept.count())
+    target = embedded_database(f"c_{uuid.uuid4().hex[:8]}")
+    writing_jobs.clean_positions_to_jdbc(spark, tables_dir, target)
+    back = publish.conform(scan_jdbc(spark, target), kept.schema)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, kept.collect()), key=repr)
+
+
+def test_sort_by_activity_orders_counts(spark):
+    comments = read_table(spark, str(data_root() / "odd"), "comments")
+    rows = [(r.comment_count, r.user_id) for r in sort_by_activity(comments).collect()]
+    assert rows == sorted(rows, key=lambda r: (-r[0], r[1]))
+    assert rows[0][1] == 1
