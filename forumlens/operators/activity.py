@@ -132,3 +132,25 @@ def comment_thread_summary(posts: DataFrame, comments: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("user_id") == F.col("owner_user_id"), F.col("n"))), F.lit(0)).cast("bigint")
         .alias("owner_comments"))
     return summary.withColumn("owner_share", F.col("owner_comments") / F.col("comments"))
+
+
+def top_answer_share(posts: DataFrame) -> DataFrame:
+    """Per answered question: answers, the top answer (highest score; ties to the earlier answer,
+    an answer without a time counting as latest, then the smaller id), its score, and its share
+    of the question's positive answer score (null when no answer scored above zero).
+
+    ``max_by`` over a struct key and the sums are combined map-side, so a question with a very
+    large thread costs one partial row per task.
+    """
+    answers = posts.where((F.col("post_type_id") == 2) & F.col("parent_id").isNotNull())
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    rank_key = F.struct(F.col("score"), (-F.timestamp_diff("MICROSECOND", epoch, F.col("creation_date"))).alias("t"),
+                        (-F.col("id")).alias("i"))
+    per_question = answers.groupBy(F.col("parent_id").alias("question_id")).agg(
+        F.count(F.lit(1)).alias("answers"),
+        F.max_by(F.struct("id", "score"), rank_key).alias("top"),
+        F.sum(F.when(F.col("score") > 0, F.col("score"))).alias("positive"))
+    return per_question.select(
+        "question_id", F.col("answers").cast("bigint"), F.col("top.id").alias("top_answer_id"),
+        F.col("top.score").alias("top_score"),
+        F.when(F.col("positive") > 0, F.greatest(F.col("top.score"), F.lit(0)) / F.col("positive")).alias("top_share"))

@@ -309,3 +309,9 @@ def first_badge_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from sign-up to the first award of each badge."""
     return badges.first_badge_latency(_distinct(spark, tables_dir, "badges", ["user_id", "name", "date"]),
                                       _distinct(spark, tables_dir, "users"))
+
+
+def top_answer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top answer of each answered question and its share of the positive answer score."""
+    return activity.top_answer_share(_distinct(spark, tables_dir, "posts",
+                                               ["post_type_id", "parent_id", "score", "creation_date"]))
