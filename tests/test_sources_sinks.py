@@ -188,3 +188,28 @@ def test_sort_by_activity_orders_counts(spark):
     rows = [(r.comment_count, r.user_id) for r in sort_by_activity(comments).collect()]
     assert rows == sorted(rows, key=lambda r: (-r[0], r[1]))
     assert rows[0][1] == 1
+
+
+def test_stage_dump_from_xml_files(spark, tmp_path):
+    # Made-up dump documents, one per table; the posts file repeats a row and ends truncated.
+    xml_dir = str(tmp_path / "dump")
+    _write(xml_dir, "Users.xml", "\ufeff<users>\n  <row Id=\"1\" Reputation=\"3\" CreationDate=\"2015-01-01T00:00:00\" "
+           "DisplayName=\"Ann\" Views=\"0\" UpVotes=\"0\" DownVotes=\"0\" AccountId=\"9\" />\n</users>\n")
+    _write(xml_dir, "Posts.xml", "<posts>\n"
+           "  <row Id=\"10\" PostTypeId=\"1\" CreationDate=\"2021-05-01T10:00:00.5\" Score=\"2\" OwnerUserId=\"1\" "
+           "CommentCount=\"1\" Body=\"&lt;p&gt;Hallo&lt;/p&gt;\" LastActivityDate=\"2021-05-02T00:00:00\" />\n"
+           "  <row Id=\"10\" PostTypeId=\"1\" CreationDate=\"2021-05-01T10:00:00.5\" Score=\"2\" OwnerUserId=\"1\" "
+           "CommentCount=\"1\" Body=\"&lt;p&gt;Hallo&lt;/p&gt;\" LastActivityDate=\"2021-05-02T00:00:00\" />\n"
+           "  <row Id=\"11\" PostTypeId=\"2\" ParentId=\"10\"\n")
+    _write(xml_dir, "Comments.xml", "<comments>\n  <row Id=\"5\" PostId=\"10\" Score=\"0\" Text=\"ok\" "
+           "CreationDate=\"2021-05-03T00:00:00\" UserId=\"1\" />\n</comments>\n")
+    _write(xml_dir, "Badges.xml", "<badges>\n  <row Id=\"7\" UserId=\"1\" Name=\"Editor\" Date=\"2020-01-01T00:00:00\" "
+           "Class=\"3\" TagBased=\"False\" />\n</badges>\n")
+    stage_dir = str(tmp_path / "staged")
+    report = {r.table_name: (r.rows_read, r.rows_staged, r.malformed)
+              for r in staging.stage_dump_from_xml(spark, xml_dir, stage_dir).collect()}
+    assert report == {"users": (1, 1, 0), "posts": (2, 1, 1), "comments": (1, 1, 0), "badges": (1, 1, 0)}
+    post = staging.read_staged(spark, stage_dir, "posts").first()
+    assert post.body == "<p>Hallo</p>" and post.creation_date == dt.datetime(2021, 5, 1, 10, 0, 0, 500000)
+    badge = staging.read_staged(spark, stage_dir, "badges").first()
+    assert badge.name == "Editor" and badge.tag_based is False and badge["class"] == 3
