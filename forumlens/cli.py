@@ -35,7 +35,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="forumlens")
     sub = parser.add_subparsers(dest="command", required=True)
     job = sub.add_parser("profile-job", help="stage, build, check and publish the user profile")
-    job.add_argument("--input", required=True, help="folder of <table>.parquet inputs")
+    job.add_argument("--input", required=True, help="folder of <table>.parquet inputs or of the dump's XML files")
+    job.add_argument("--input-format", choices=["parquet", "xml"], default="parquet")
     job.add_argument("--stage", required=True, help="staging folder")
     job.add_argument("--csv", required=True, help="CSV output folder")
     job.add_argument("--jdbc-url", required=True)
@@ -58,7 +59,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "profile-job":
         props = read_properties(args.jdbc_properties) if args.jdbc_properties else {}
         target = JdbcTarget(args.jdbc_url, args.jdbc_table, props)
-        result = publish.profile_job(spark, args.input, args.stage, args.csv, target, args.as_of, args.mode)
+        result = publish.profile_job(spark, args.input, args.stage, args.csv, target, args.as_of, args.mode,
+                                     args.input_format)
         for row in result.report.collect():
             print(f"{row.step}\t{row.row_count}")
     else:
