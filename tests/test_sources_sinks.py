@@ -190,9 +190,8 @@ def test_sort_by_activity_orders_counts(spark):
     assert rows[0][1] == 1
 
 
-def test_stage_dump_from_xml_files(spark, tmp_path):
+def _write_dump_xml(xml_dir):
     # Made-up dump documents, one per table; the posts file repeats a row and ends truncated.
-    xml_dir = str(tmp_path / "dump")
     _write(xml_dir, "Users.xml", "\ufeff<users>\n  <row Id=\"1\" Reputation=\"3\" CreationDate=\"2015-01-01T00:00:00\" "
            "DisplayName=\"Ann\" Views=\"0\" UpVotes=\"0\" DownVotes=\"0\" AccountId=\"9\" />\n</users>\n")
     _write(xml_dir, "Posts.xml", "<posts>\n"
@@ -205,6 +204,11 @@ def test_stage_dump_from_xml_files(spark, tmp_path):
            "CreationDate=\"2021-05-03T00:00:00\" UserId=\"1\" />\n</comments>\n")
     _write(xml_dir, "Badges.xml", "<badges>\n  <row Id=\"7\" UserId=\"1\" Name=\"Editor\" Date=\"2020-01-01T00:00:00\" "
            "Class=\"3\" TagBased=\"False\" />\n</badges>\n")
+
+
+def test_stage_dump_from_xml_files(spark, tmp_path):
+    xml_dir = str(tmp_path / "dump")
+    _write_dump_xml(xml_dir)
     stage_dir = str(tmp_path / "staged")
     report = {r.table_name: (r.rows_read, r.rows_staged, r.malformed)
               for r in staging.stage_dump_from_xml(spark, xml_dir, stage_dir).collect()}
@@ -213,3 +217,17 @@ def test_stage_dump_from_xml_files(spark, tmp_path):
     assert post.body == "<p>Hallo</p>" and post.creation_date == dt.datetime(2021, 5, 1, 10, 0, 0, 500000)
     badge = staging.read_staged(spark, stage_dir, "badges").first()
     assert badge.name == "Editor" and badge.tag_based is False and badge["class"] == 3
+
+
+def test_profile_job_from_xml_files(spark, tmp_path):
+    xml_dir = str(tmp_path / "dump")
+    _write_dump_xml(xml_dir)
+    target = embedded_database(f"j_{uuid.uuid4().hex[:8]}")
+    result = publish.profile_job(spark, xml_dir, str(tmp_path / "staged"), str(tmp_path / "csv"), target,
+                                 input_format="xml")
+    row = result.published.first()
+    assert (row.Id, row.TotalPostsCount, row.PostsCountLast90Days, row.is_Editor, row.is_critic) == (1, 1, 1, 1, 0)
+    assert row.Last_creationDate == dt.datetime(2021, 5, 1, 10, 0, 0, 500000)
+    assert (row.AverageComment_OverPeriod, row.AverageValue_OverActiveMonths) == (1.0, 1.0)
+    steps = {r.step: r.row_count for r in result.report.collect()}
+    assert steps["published"] == 1 and steps["stage_posts"] == 1
