@@ -4,8 +4,10 @@ Every job reads its input as a file stream and keeps its state in Spark's state
 checkpoint folder, so a stopped job resumes where it left off: rows are neither lost nor
 counted twice, and the final result does not depend on how the input was cut into batches.
 
-Repeated rows are removed with streaming ``dropDuplicates`` on the row's copy key (its state is
-keyed by that id, so it spreads evenly however skewed the authors are). Aggregates are
+Where a repeated row would change a result (counts), it is removed with streaming
+``dropDuplicates`` on the row's copy key, whose state is keyed by that id and so spreads evenly
+however skewed the authors are; results that repeats cannot change (maxima, the newest
+version) need no dedup state. Aggregates are
 Spark's own streaming aggregations in update mode; each micro-batch of changed keys is upserted
 into a result table (:func:`forumlens.streaming.sources.upsert`). Appends of cleaned rows use
 the file sink, whose commit log makes them exactly-once.
