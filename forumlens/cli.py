@@ -48,6 +48,9 @@ def main(argv: list[str] | None = None) -> int:
     prof.add_argument("--input", required=True)
     prof.add_argument("--output", required=True)
     prof.add_argument("--as-of", default=DEFAULT_AS_OF)
+    for sub_parser in (job, prof):
+        sub_parser.add_argument("--cluster-defaults", action=argparse.BooleanOptionalAction, default=True,
+                                help="partition sizing for terabytes of input (off for small local runs)")
     args = parser.parse_args(argv)
 
     from forumlens.plans import jobs, publish
@@ -55,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     from forumlens.sources import storage
     from forumlens.sources.jdbc import JdbcTarget
 
-    spark = build_session(app_name=f"forumlens-{args.command}", cluster_defaults=True)
+    spark = build_session(app_name=f"forumlens-{args.command}", cluster_defaults=args.cluster_defaults)
     if args.command == "profile-job":
         props = read_properties(args.jdbc_properties) if args.jdbc_properties else {}
         target = JdbcTarget(args.jdbc_url, args.jdbc_table, props)
