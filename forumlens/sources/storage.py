@@ -21,12 +21,14 @@ SUCCESS_MARKER = "_SUCCESS"
 
 
 def _fs(spark: SparkSession, path: str):
+    """The Hadoop FileSystem serving ``path`` (local, HDFS or an object store), and the path."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and is a folder."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
