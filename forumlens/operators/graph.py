@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.session import checkpoint_root
+from forumlens.session import checkpoint_root, stored
 
 
 def interaction_edges(users: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:
@@ -32,41 +32,49 @@ def interaction_edges(users: DataFrame, posts: DataFrame, comments: DataFrame) -
             .select("src", "dst", "weight"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id reachable from it (itself when isolated).
 
-    Min-label propagation with pointer jumping: each round a node takes the smallest label among
-    itself and its neighbours, then the label of its label. Labels only decrease and stay
-    inside the component, so the fixpoint is the component minimum; pointer jumping makes long
-    chains converge in about log(diameter) rounds instead of diameter rounds.
+    Randomised contraction: each round ranks the nodes by a fresh hash, merges every node into
+    the lowest-ranked one among itself and its neighbours, and keeps only the edges between
+    different merged nodes. A constant share of the nodes disappears per round whatever the shape
+    of the graph, so the number of rounds grows with the logarithm of the node count, on chains
+    too. The merges are then followed backwards to find each node's root.
 
-    ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` (direction is ignored).
+    ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` (direction is ignored, and
+    edges with a null end are left out).
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    undirected = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-                  .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-                  .where(F.col("a") != F.col("b")).distinct().checkpoint())
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offered = (undirected.join(labels.withColumnRenamed("node", "b"), "b")
-                   .select(F.col("a").alias("node"), "label"))
-        propagated = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        hop = propagated.select(F.col("node").alias("label"), F.col("label").alias("next"))
-        jumped = (propagated.join(hop, "label", "left")
-                  .select("node", F.least("label", F.coalesce("next", "label")).alias("label"))
-                  .checkpoint())
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels
-
-
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
-             max_rounds: int = 300) -> DataFrame:
+    forward = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).where("a <> b")
+    links = stored(forward.unionByName(forward.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(),
+                   "component-links")
+    merges: list[DataFrame] = []
+    while not links.isEmpty():
+        seed = F.lit(len(merges))
+        best = F.min(F.struct(F.xxhash64(seed, "b").alias("rank"), F.col("b").alias("id")))
+        merge = stored(links.groupBy("a").agg(best.alias("best"))
+                       .select("a", F.least("best", F.struct(F.xxhash64(seed, "a").alias("rank"),
+                                                             F.col("a").alias("id")))["id"].alias("into")),
+                       "component-merges")
+        merges.append(merge)
+        links = stored(links.join(merge, "a").select(F.col("into").alias("from"), "b")
+                       .join(merge.withColumnRenamed("a", "b"), "b")
+                       .select(F.col("from").alias("a"), F.col("into").alias("b")).where("a <> b").distinct(),
+                       "component-links")
+    isolated = nodes.select("node").distinct()
+    if not merges:
+        return isolated.select("node", F.col("node").alias("label"))
+    roots = merges[-1].select(F.col("a").alias("node"), F.col("into").alias("root"))
+    for merge in reversed(merges[:-1]):
+        later = roots.select(F.col("node").alias("into"), "root")
+        roots = merge.join(later, "into", "left").select(F.col("a").alias("node"),
+                                                         F.coalesce("root", "into").alias("root"))
+    roots = stored(roots, "component-roots")
+    labels = stored(roots.groupBy("root").agg(F.min("node").alias("label")), "component-labels")
+    linked = roots.join(labels, "root").select("node", "label")
+    return isolated.join(linked, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+
+
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """Stationary PageRank over weighted directed edges; scores sum to 1.
 
     score(v) = (1 - d)/N + d * (sum over edges u->v of score(u) * w(u,v)/out(u)
@@ -92,7 +100,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
              .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("share")).checkpoint())
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("score")).checkpoint()
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    while True:
         flow = (links.join(ranks.select(F.col("node").alias("src"), "score"), "src")
                 .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("share")).alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -104,9 +112,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
                             F.sum(F.when(~F.col("has_out"), F.col("score"))).alias("dangling")).first()
         ranks = updated.drop("old")
         dangling = stats["dangling"] or 0.0
-        if stats["change"] is not None and stats["change"] < tolerance:
-            break
-    return ranks.select("node", "score")
+        if stats["change"] < tolerance:
+            return ranks.select("node", "score")
 
 
 def user_interaction_components(users: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: wall-clock timestamps without zone, adaptive execution with
 # skew-join splitting (hot users hold a large share of rows), and no web UI.
@@ -85,6 +85,17 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/forumlens-work/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and return the table read back from there.
+
+    Cuts lineage: later jobs read the files, which every executor can see, instead of computing
+    the rows again. Unlike ``checkpoint()`` it computes them only once.
+    """
+    path = fresh_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one Parquet input table inside a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import random
 
 import duckdb
 import numpy as np
 import pytest
 
 from forumlens.operators import models
+from forumlens.operators.graph import connected_components
 from forumlens.operators.sketches import approx_heavy_commenters
 from forumlens.plans import jobs
 
@@ -192,3 +194,14 @@ def test_first_badge_latency_against_exact_days(spark, tables):
         for q, value in ((0.5, row.median_days), (0.9, row.p90_days)):
             positions = [i + 1 for i, d in enumerate(days) if math.isclose(d, value, abs_tol=1e-9)]
             assert positions and min(abs(p - math.ceil(q * n)) for p in positions) <= max(1, 0.01 * n)
+
+
+def test_components_of_a_long_shuffled_chain(spark):
+    """A chain of 5,000 nodes with shuffled ids is one component, and isolated nodes stay alone."""
+    order = list(range(5_000))
+    random.Random(7).shuffle(order)
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src bigint, dst bigint")
+    nodes = spark.range(5_003).withColumnRenamed("id", "node")
+    labels = {r.node: r.label for r in connected_components(nodes, edges).collect()}
+    assert {labels[n] for n in order} == {0}
+    assert [labels[n] for n in (5_000, 5_001, 5_002)] == [5_000, 5_001, 5_002]
