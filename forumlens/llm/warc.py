@@ -48,7 +48,7 @@ def _record(headers: dict[str, str | Column], block: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captures_per_file: int = 2_000) -> None:
-    """Write one capture per row of ``pages`` (page_id, url, html) to new WARC files in ``folder``.
+    """Write one capture per row of ``pages`` (page_id, url, html) to new gzipped WARC files in ``folder``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes, the one with the smallest page_id is
     written in full and the others as revisits of it. Null html is an empty payload; a null url has no target
@@ -82,7 +82,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, ca
                        F.coalesce(F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit("\r\n")), F.lit("")))
     end = "\r\n\r\n"
     (rows.select(F.concat_ws(end, request, response, metadata).alias("value"))
-     .write.option("lineSep", end).option("maxRecordsPerFile", captures_per_file).text(folder))
+     .write.option("compression", "gzip").option("lineSep", end).option("maxRecordsPerFile", captures_per_file).text(folder))
 
 
 def _fields(lines: bytes) -> dict[str, str]:
