@@ -14,10 +14,9 @@ its values are handed to the JDBC driver and never printed.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
-from forumlens.operators.posts import DEFAULT_AS_OF
-
 
 def read_properties(path: str) -> dict[str, str]:
     """``key=value`` lines; blank lines and lines starting with ``#`` are skipped."""
@@ -42,12 +41,12 @@ def main(argv: list[str] | None = None) -> int:
     job.add_argument("--jdbc-url", required=True)
     job.add_argument("--jdbc-table", default="user_profile")
     job.add_argument("--jdbc-properties", help="file of key=value connection properties")
-    job.add_argument("--as-of", default=DEFAULT_AS_OF)
+    job.add_argument("--as-of", default=dt.date.today().isoformat(), help="count back from this day (default: today)")
     job.add_argument("--mode", choices=["error", "overwrite"], default="error")
     prof = sub.add_parser("profile", help="build the profile and write it as Parquet")
     prof.add_argument("--input", required=True)
     prof.add_argument("--output", required=True)
-    prof.add_argument("--as-of", default=DEFAULT_AS_OF)
+    prof.add_argument("--as-of", default=dt.date.today().isoformat(), help="count back from this day (default: today)")
     for sub_parser in (job, prof):
         sub_parser.add_argument("--cluster-defaults", action=argparse.BooleanOptionalAction, default=True,
                                 help="partition sizing for terabytes of input (off for small local runs)")

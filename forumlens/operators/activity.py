@@ -154,3 +154,21 @@ def top_answer_share(posts: DataFrame) -> DataFrame:
         "question_id", F.col("answers").cast("bigint"), F.col("top.id").alias("top_answer_id"),
         F.col("top.score").alias("top_score"),
         F.when(F.col("positive") > 0, F.greatest(F.col("top.score"), F.lit(0)) / F.col("positive")).alias("top_share"))
+
+
+def answer_latency_by_tag(posts: DataFrame) -> DataFrame:
+    """Per tag: questions, the share without an answer, and the median hours to the first answer.
+
+    Questions and answers meet once, as one row per question, before they are spread over their tags.
+    Questions where either time is missing count everywhere but in the median.
+    """
+    is_answer = (F.col("post_type_id") == 2) & F.col("parent_id").isNotNull()
+    first = (posts.where(is_answer).groupBy(F.col("parent_id").alias("question_id"))
+             .agg(F.min("creation_date").alias("answered"), F.lit(True).alias("has_answer")))
+    tags = F.array_distinct(F.regexp_extract_all("tags", F.lit("<([^<>]+)>"), 1))
+    asked = posts.where("post_type_id = 1").select(F.col("id").alias("question_id"), "creation_date", tags.alias("tags"))
+    hours = F.timestamp_diff("MICROSECOND", F.col("creation_date"), F.col("answered")) / F.lit(3_600_000_000.0)
+    return (asked.join(first, "question_id", "left").select(F.explode("tags").alias("tag"), "has_answer", hours.alias("hours"))
+            .groupBy("tag").agg(F.count(F.lit(1)).alias("questions"),
+                                (F.count_if(F.col("has_answer").isNull()) / F.count(F.lit(1))).alias("unanswered_share"),
+                                F.median("hours").alias("median_hours")))

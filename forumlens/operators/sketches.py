@@ -1,19 +1,17 @@
 """Approximate answers in one cheap pass: distinct commenters, count quantiles, heavy commenters.
 
 Each keeps per-task state bounded by a parameter, not by the data: HyperLogLog sketches per
-month, a quantile summary, and Misra-Gries counters per partition.
+month, a quantile summary, and a frequent-items sketch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.functions.columns import month_start
-from forumlens.session import checkpoint_root
 
 HLL_LG_K = 14
 
@@ -48,53 +46,15 @@ def approx_comment_count_quantiles(comments: DataFrame, quantiles=QUANTILES, acc
         F.col("value").cast("bigint").alias("value"))
 
 
-def heavy_hitter_summaries(keys: DataFrame, column: str, k: int) -> DataFrame:
-    """Per partition: Misra-Gries counters (at most ``k``) and the partition's row total.
-
-    Each Arrow batch is counted exactly, merged into the running counters and pruned, so a
-    task holds at most ``k`` counters plus one batch, however many distinct keys it sees.
-    The total comes back as a row with a null key. The functions are nested so that they
-    travel to the Python workers by value, without the package installed there.
-    """
-    def prune(counts: pd.Series) -> pd.Series:
-        # Keep at most k counters: subtract the (k+1)-th largest count and drop the rest.
-        if len(counts) <= k:
-            return counts
-        top = counts.nlargest(k + 1)
-        kept = top.iloc[:k] - top.iloc[-1]
-        return kept[kept > 0]
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch[column].dropna()
-            total += len(values)
-            merged = counters.add(values.value_counts(), fill_value=0).astype("int64")
-            counters = prune(merged)
-        out = pd.DataFrame({"key": counters.index.astype("int64"), "n": counters.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"key": [None], "n": [total]})], ignore_index=True)
-
-    return keys.select(column).mapInPandas(summarize, "key long, n long")
-
-
-def approx_heavy_commenters(comments: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
+def approx_heavy_commenters(comments: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Users writing at least ``share`` of all comments (rows with an author, repeats included).
 
-    Misra-Gries summaries are built per partition and merged: summing them and subtracting
-    the (k+1)-th largest sum keeps every estimate within N / (k + 1) below the true count.
-    A user is reported when the estimate reaches ``share`` minus half that bound, so every
-    user at or above ``share`` is reported, and none below ``share`` minus the bound.
+    One pass with Spark's frequent-items sketch, which keeps up to ``tracked`` users per task. Its estimates are
+    never below the true count and above it by a small multiple of N / ``tracked`` at most, so every user
+    at or above ``share`` is reported.
     """
-    spark = comments.sparkSession
-    checkpoint_root(spark)
-    # At most k + 1 rows per partition: small, and checkpointed so the scan runs once.
-    summaries = heavy_hitter_summaries(comments.where(F.col("user_id").isNotNull()), "user_id", k).checkpoint()
-    total = summaries.where(F.col("key").isNull()).agg(F.sum("n")).first()[0] or 0
-    summed = summaries.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("n").alias("n"))
-    top = summed.orderBy(F.col("n").desc()).limit(k + 1).agg(F.count(F.lit(1)), F.min("n")).first()
-    cut = top[1] if top[0] > k else 0
-    threshold = share * total - total / (k + 1) / 2
-    return (summed.select(F.col("key").alias("user_id"), (F.col("n") - F.lit(cut)).alias("est"))
-            .where((F.col("est") > 0) & (F.col("est") >= F.lit(threshold)))
-            .select("user_id", F.col("est").cast("bigint").alias("est_comments")))
+    most = math.ceil(2 / share)
+    found = (comments.where(F.col("user_id").isNotNull())
+             .agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(user_id, {most}, {max(tracked, most)})").alias("top")))
+    return (found.select("n", F.inline("top")).where(F.col("count") >= F.lit(share) * F.col("n"))
+            .select(F.col("item").alias("user_id"), F.col("count").alias("est_comments")))

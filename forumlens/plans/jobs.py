@@ -315,3 +315,9 @@ def top_answer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top answer of each answered question and its share of the positive answer score."""
     return activity.top_answer_share(_distinct(spark, tables_dir, "posts",
                                                ["post_type_id", "parent_id", "score", "creation_date"]))
+
+
+def answer_latency_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tag: questions, the share without an answer, and the median hours to the first answer."""
+    return activity.answer_latency_by_tag(_distinct(spark, tables_dir, "posts",
+                                                    ["id", "post_type_id", "parent_id", "creation_date", "tags"]))

@@ -125,27 +125,14 @@ def profile_diff(tables: DumpTables, old_as_of="2021-03-31", new_as_of=DEFAULT_A
     return joined.select("Id", changed.alias("changed")).where(F.col("changed") != "")
 
 
-def profile_join_audit(tables: DumpTables, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
-    """Row count, distinct ids and repeated ids after each enrichment step, seven rows.
+def audit_join_rows(base: DataFrame, features: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Row count, distinct ids and repeated ids of ``base`` and after each left join of a feature table.
 
-    A left join multiplies each base row by the number of matching feature rows (at least one),
-    so every step's counts follow from per-id row counts: the users' rows per id and each
-    feature table's rows per key. Those small tables (one row per id) are joined once and the
-    seven steps are read off cumulative products, instead of running seven join chains. Any
-    difference between steps means a feature table repeats a key.
+    ``features`` lists (step name, table, key column). A left join multiplies each base row by the number of
+    matching feature rows (at least one), so the counts follow from the rows per id of every table, without
+    running the joins. A difference between steps means that a feature table repeats a key.
     """
-    tables = tables.distinct()
-    posts = post_features(tables.posts, as_of, days)
-    rates = comment_features(tables.comments)
-    features = [
-        ("last_commented_post", posts, "owner_user_id"),
-        ("total_posts", posts, "owner_user_id"),
-        ("recent_posts", posts, "owner_user_id"),
-        ("badge_flags", badge_flags_any(tables.badges), "user_id"),
-        ("rate_over_span", rates, "user_id"),
-        ("rate_over_active_months", rates, "user_id"),
-    ]
-    per_id = profile_users(tables.users).groupBy("Id").agg(F.count(F.lit(1)).alias("m0"))
+    per_id = base.groupBy("Id").agg(F.count(F.lit(1)).alias("m0"))
     for i, (_, feature, key) in enumerate(features, start=1):
         counts = feature.groupBy(F.col(key).alias("Id")).agg(F.count(F.lit(1)).alias(f"c{i}"))
         per_id = per_id.join(counts, "Id", "left")
@@ -161,3 +148,18 @@ def profile_join_audit(tables: DumpTables, as_of=DEFAULT_AS_OF, days: int = DEFA
     out = wide.selectExpr(f"stack({len(names)}, {stack}) as (step, step_name, row_count, distinct_ids, repeated_ids)")
     return out.select(F.col("step").cast("int"), "step_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                                                for c in ("row_count", "distinct_ids", "repeated_ids")])
+
+
+def profile_join_audit(tables: DumpTables, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
+    """The join audit of the profile's features, seven rows; see :func:`audit_join_rows`."""
+    tables = tables.distinct()
+    posts = post_features(tables.posts, as_of, days)
+    rates = comment_features(tables.comments)
+    return audit_join_rows(profile_users(tables.users), [
+        ("last_commented_post", posts, "owner_user_id"),
+        ("total_posts", posts, "owner_user_id"),
+        ("recent_posts", posts, "owner_user_id"),
+        ("badge_flags", badge_flags_any(tables.badges), "user_id"),
+        ("rate_over_span", rates, "user_id"),
+        ("rate_over_active_months", rates, "user_id"),
+    ])

@@ -142,7 +142,9 @@ def validate_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_to_quarantine(spark: SparkSession, tables_dir: str, table: str, quarantine_path: str,
                            passed_path: str) -> DataFrame:
     """Check one dump table against its rules; append flagged rows (with the rule codes) to the
-    quarantine table and the rows that pass, unchanged, to ``passed_path``. Returns the flagged rows."""
+    quarantine table and the rows that pass, unchanged, to ``passed_path``. Returns the flagged rows.
+
+    The rules run once, on the columns they need; whole rows only meet the keys of the flagged ones."""
     distinct = {t: distinct_table(read_table(spark, tables_dir, t), t) for t in ("users", "posts", "comments")}
     if table == "users":
         result = quality.validate_users(distinct["users"])
@@ -152,6 +154,8 @@ def validate_to_quarantine(spark: SparkSession, tables_dir: str, table: str, qua
         result = quality.validate_comments(distinct["comments"], distinct["posts"], distinct["users"])
     else:
         raise ValueError(f"no rules for table {table!r}")
-    storage.append_table(result.flagged, quarantine_path)
-    storage.append_table(result.passed, passed_path)
+    written = storage.append_table(result.flagged, quarantine_path)
+    flagged = spark.read.schema(result.flagged.schema).parquet(written)
+    same = [distinct[table][k].eqNullSafe(flagged[k]) for k in flagged.columns if k != "rules"]
+    storage.append_table(distinct[table].join(flagged, same, "left_anti"), passed_path)
     return storage.read_appended(spark, quarantine_path)

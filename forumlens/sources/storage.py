@@ -27,6 +27,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists and is a folder."""
     fs, hpath = _fs(spark, path)

@@ -8,6 +8,7 @@ import random
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from forumlens.operators import models
 from forumlens.operators.graph import connected_components
@@ -127,14 +128,13 @@ def test_heavy_commenters_bounds(spark, tables):
         assert abs(est - exact[user]) <= 0.001 * total
 
 
-def test_heavy_commenters_with_tiny_counter_budget(spark):
-    # With 3 counters per partition the summaries must prune; the bound N/(k+1) still holds.
-    rows = [(i, 1, 0, "t", None, u, None) for i, u in enumerate([1] * 50 + [2] * 30 + list(range(100, 140)))]
-    df = spark.createDataFrame(rows, "id long, post_id long, score int, text string, creation_date timestamp_ntz, "
-                                     "user_id long, user_display_name string").repartition(3)
-    got = {r.user_id: r.est_comments for r in approx_heavy_commenters(df, share=0.2, k=3).collect()}
-    assert 1 in got and 2 in got
-    assert abs(got[1] - 50) <= 120 / 4 and abs(got[2] - 30) <= 120 / 4
+def test_heavy_commenter_among_more_users_than_the_sketch_tracks(spark):
+    """One user with 1.01% of the rows and 30,000 equally active others."""
+    others = spark.range(1_200_000).select((F.col("id") % 30_000 + 10).alias("user_id"))
+    heavy = spark.range(12_244).select(F.lit(1).cast("long").alias("user_id"))
+    rows = approx_heavy_commenters(others.unionByName(heavy).repartition(6)).collect()
+    assert [r.user_id for r in rows] == [1]
+    assert abs(rows[0].est_comments - 12_244) <= 0.001 * 1_212_244
 
 
 def test_editor_model_scores_every_user(spark):
@@ -170,7 +170,11 @@ def test_forecast_covers_horizon(spark):
     assert len(future) == 13
     assert all(r.predicted >= 0 and r.comments is None for r in future)
     fitted = [r for r in rows if r.kind == "fitted"]
-    assert fitted and all(r.comments is not None for r in fitted)
+    weeks = sorted(r.week_start for r in rows)
+    assert all((b - a).days == 7 for a, b in zip(weeks, weeks[1:]))
+    comments = duckdb.sql(f"""SELECT count(*) FROM (SELECT DISTINCT * FROM read_parquet('{tables_dir}/comments.parquet'))
+        WHERE creation_date < '2021-06-28'""").fetchall()[0][0]
+    assert sum(r.comments for r in fitted) == comments
 
 
 @pytest.mark.parametrize("tables", ["odd", "sf0.1"])

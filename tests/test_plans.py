@@ -67,3 +67,13 @@ def test_merge_strategy_forces_sort_merge_joins_with_the_same_rows(spark, tables
     assert len(re.findall(r"^\(\d+\) SortMergeJoin", plan, re.M)) == 3 and "BroadcastHashJoin" not in plan
     default = user_profile(tables)
     assert sorted(map(tuple, merged.collect()), key=repr) == sorted(map(tuple, default.collect()), key=repr)
+
+
+def test_join_audit_shows_a_repeated_key(spark):
+    """The second feature table holds user 2 twice, so every later step has one more row."""
+    from forumlens.plans.profile import audit_join_rows
+
+    base = spark.createDataFrame([(1,), (2,), (3,)], "Id bigint")
+    once = spark.createDataFrame([(1,), (2,)], "user_id bigint")
+    rows = audit_join_rows(base, [("a", once, "user_id"), ("b", once.unionByName(once.where("user_id = 2")), "user_id"), ("c", once, "user_id")])
+    assert sorted(tuple(r) for r in rows.collect()) == [(0, "users", 3, 3, 0), (1, "a", 3, 3, 0), (2, "b", 4, 3, 1), (3, "c", 4, 3, 1)]

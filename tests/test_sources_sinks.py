@@ -44,7 +44,7 @@ def _write(path, name, text):
         f.write(text)
 
 
-def test_xml_lines_mode_decodes_types_and_reports_malformed(spark, tmp_path):
+def test_xml_scan_decodes_types_and_reports_malformed(spark, tmp_path):
     folder = str(tmp_path / "xml")
     _write(folder, "part1.xml", USERS_XML)
     _write(folder, "part2.xml", "<users>\n  <row Id=\"4\" Reputation=\"1\" />\n</users>\n")
@@ -65,11 +65,16 @@ def test_xml_lines_mode_decodes_types_and_reports_malformed(spark, tmp_path):
     assert len(malformed) == 1 and malformed[0].strip().startswith('<row Id="3"')
 
 
-def test_xml_document_mode_reads_multiline_records(spark, tmp_path):
+def test_xml_records_need_no_lines_of_their_own(spark, tmp_path):
+    """Made-up documents: two records on one line, one over three lines, one with an end tag, stray text, a cut end."""
     folder = str(tmp_path / "doc")
-    _write(folder, "users.xml", "<users>\n<row Id=\"5\"\n     Reputation=\"9\" />\n</users>\n")
-    rows = scan_xml(spark, folder, USERS, mode="document").rows.collect()
-    assert [(r.id, r.reputation) for r in rows] == [(5, 9)]
+    _write(folder, "users.xml", '<?xml version="1.0"?><users><row Id="1" Reputation="1" /><row Id="2" DisplayName="a > b /> c"/>\n<row\n Id="5"\n'
+                                '     Reputation="9" />stray<row Id="6"></row></users>\n')
+    _write(folder, "cut.xml", '\n<users>\n<row Id="7"/><row Id="8" DisplayName="never ends')
+    scan = scan_xml(spark, folder, USERS)
+    assert sorted((r.id, r.reputation, r.display_name) for r in scan.rows.collect()) == [
+        (1, 1, None), (2, None, "a > b /> c"), (5, 9, None), (6, None, None), (7, None, None)]
+    assert sorted(r.line for r in scan.malformed.collect()) == ['<row Id="8" DisplayName="never ends', "stray"]
 
 
 def test_csv_round_trip_keeps_every_value(spark, tmp_path):
@@ -83,8 +88,11 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     sink_csv(df, path)
     back = scan_csv(spark, path, USERS)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+    assert spark.read.csv(path, header=True, multiLine=True).count() == 2
     with pytest.raises(storage.TableExistsError):
         sink_csv(df, path)
+    with pytest.raises(storage.TableExistsError):
+        sink_csv(df, str(tmp_path))
     sink_csv(df.limit(1), path, mode="overwrite")
     assert scan_csv(spark, path, USERS).count() == 1
 
@@ -107,6 +115,15 @@ def test_delimited_feed_null_token_and_bounds(spark, tmp_path):
     assert rows[3].recorded_at is None and rows[3].trip_id is None and rows[3].distance_along_trip == 1000.0
 
 
+def test_delimited_feed_keeps_empty_text(spark, tmp_path):
+    folder = str(tmp_path / "tsv")
+    header = "\t".join(f.name for f in POSITION_REPORTS.fields)
+    _write(folder, "feed.tsv", header + "\n1\t\tnull\t\t\t0\tnull\t\"\"\t\t1\n")
+    row = scan_delimited(spark, folder, POSITION_REPORTS).first()
+    assert (row.vehicle_id, row.route_id, row.trip_id, row.phase) == ("", None, "", "")
+    assert row.recorded_at is None and row.latitude is None
+
+
 def test_jdbc_append_twice_doubles_and_sliced_read_returns_every_row(spark):
     target = embedded_database(f"t_{uuid.uuid4().hex[:8]}")
     df = spark.createDataFrame([(i, None if i % 3 else f"n{i}") for i in range(-5, 40)] + [(None, "no id")],
