@@ -39,7 +39,7 @@ from forumlens.operators.joins import enrich_many
 from forumlens.schemas import ALL_TABLES
 from forumlens.session import fresh_work_dir
 from forumlens.sources import storage
-from forumlens.streaming.sources import stream_table, upsert, upserting
+from forumlens.streaming.sources import read_upserted, stream_table, upsert, upserting
 
 CATCH_UP = {"availableNow": True}
 
@@ -83,13 +83,15 @@ def start_comment_rates(comments: DataFrame, paths: StreamPaths, trigger: dict =
                .groupBy("user_id", month_start("creation_date").alias("comment_month"))
                .agg(F.count(F.lit(1)).alias("n"), F.min("creation_date").alias("first_ts"),
                     F.max("creation_date").alias("last_ts")))
-    monthly_path, rates_path = paths.table("comment_months"), paths.table("comment_rates")
+    monthly_path = paths.table("comment_months")
+    add_months = upserting(monthly_path, ["user_id", "comment_month"])
+    add_rates = upserting(paths.table("comment_rates"), ["user_id"])
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        upsert(batch, monthly_path, ["user_id", "comment_month"])
-        touched = batch.select("user_id").distinct()
-        months = storage.read_table(batch.sparkSession, monthly_path).join(touched, "user_id")
+        add_months(batch, batch_id)
+        months = read_upserted(batch.sparkSession, monthly_path, ["user_id", "comment_month"],
+                               only=batch.select("user_id").distinct())
         per_user = (months.groupBy("user_id")
                     .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("months"),
                          F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")))
@@ -97,7 +99,7 @@ def start_comment_rates(comments: DataFrame, paths: StreamPaths, trigger: dict =
             "user_id",
             rate_over_span(F.col("n"), elapsed_months("last_ts", "first_ts")).alias("AverageComment_OverPeriod"),
             rate_over_active_months(F.col("n"), F.col("months")).alias("AverageValue_OverActiveMonths"))
-        upsert(rates, rates_path, ["user_id"])
+        add_rates(rates, batch_id)
         batch.unpersist()
 
     return _start(monthly, paths, "comment_rates", trigger, refresh)
@@ -108,7 +110,7 @@ def comment_rates_stream(spark: SparkSession, tables_dir: str, paths: StreamPath
     """Run the comment-rates stream over the available comments; the per-user rates table."""
     paths = paths or StreamPaths(fresh_work_dir(spark, "comment-rates-stream"))
     _wait(start_comment_rates(stream_table(spark, tables_dir, "comments", max_files_per_trigger), paths))
-    return storage.read_table(spark, paths.table("comment_rates"))
+    return read_upserted(spark, paths.table("comment_rates"), ["user_id"])
 
 
 # Post counts.
@@ -130,7 +132,7 @@ def post_counts_stream(spark: SparkSession, tables_dir: str, paths: StreamPaths
     """Run the post-counts stream; the per-owner features table."""
     paths = paths or StreamPaths(fresh_work_dir(spark, "post-counts-stream"))
     _wait(start_post_counts(stream_table(spark, tables_dir, "posts", max_files_per_trigger), paths, as_of))
-    return storage.read_table(spark, paths.table("post_counts"))
+    return read_upserted(spark, paths.table("post_counts"), ["owner_user_id"])
 
 
 # Badge flags.
@@ -147,7 +149,7 @@ def badge_flags_stream(spark: SparkSession, tables_dir: str, paths: StreamPaths
     """Run the badge-flags stream; the per-holder flags table."""
     paths = paths or StreamPaths(fresh_work_dir(spark, "badge-flags-stream"))
     _wait(start_badge_flags(stream_table(spark, tables_dir, "badges", max_files_per_trigger), paths))
-    return storage.read_table(spark, paths.table("badge_flags"))
+    return read_upserted(spark, paths.table("badge_flags"), ["user_id"])
 
 
 # Latest user versions.
@@ -165,7 +167,7 @@ def users_stream_latest(spark: SparkSession, tables_dir: str, paths: StreamPaths
     """Run the current-users stream; one row per user id."""
     paths = paths or StreamPaths(fresh_work_dir(spark, "users-latest-stream"))
     _wait(start_users_latest(stream_table(spark, tables_dir, "users", max_files_per_trigger), paths))
-    return storage.read_table(spark, paths.table("users_latest")).select(*USER_COLUMNS)
+    return read_upserted(spark, paths.table("users_latest"), ["id"]).select(*USER_COLUMNS)
 
 
 # Deduplicated comments and cleaned positions: exactly-once appends through the file sink.
@@ -234,7 +236,7 @@ def positions_windowed_counts_stream(spark: SparkSession, tables_dir: str, paths
     """Run the windowed counts stream; windows with at least one counted report."""
     paths = paths or StreamPaths(fresh_work_dir(spark, "positions-windowed-stream"))
     _wait(start_positions_windowed(stream_table(spark, tables_dir, "position_reports", max_files_per_trigger), paths))
-    return storage.read_table(spark, paths.table("route_windows")).where(F.col("reports") > 0)
+    return read_upserted(spark, paths.table("route_windows"), ["route_id", "window_start"]).where(F.col("reports") > 0)
 
 
 # The whole profile.
@@ -250,10 +252,10 @@ BADGE_FLAGS_SCHEMA = "user_id bigint, is_Editor int, is_critic int"
 COMMENT_RATES_SCHEMA = "user_id bigint, AverageComment_OverPeriod double, AverageValue_OverActiveMonths int"
 
 
-def _table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _table_or_empty(spark: SparkSession, path: str, key: str, schema: str) -> DataFrame:
     """A maintained table, or an empty one when its stream has not produced a row yet."""
     if storage.committed_run(spark, path):
-        return storage.read_table(spark, path)
+        return read_upserted(spark, path, [key])
     return spark.createDataFrame([], schema)
 
 
@@ -266,22 +268,22 @@ def refresh_profile(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     those keys, and new keys are added. Unchanged rows are not rewritten by the comparison.
     """
     users = distinct_table(spark.read.schema(ALL_TABLES["users"].schema).parquet(paths.table("users")), "users")
-    posts = _table_or_empty(spark, paths.table("post_counts"), POST_COUNTS_SCHEMA).select(
+    posts = _table_or_empty(spark, paths.table("post_counts"), "owner_user_id", POST_COUNTS_SCHEMA).select(
         "owner_user_id", "Last_creationDate", "TotalPostsCount", "PostsCountLast90Days")
-    flags = _table_or_empty(spark, paths.table("badge_flags"), BADGE_FLAGS_SCHEMA)
-    rates = _table_or_empty(spark, paths.table("comment_rates"), COMMENT_RATES_SCHEMA)
+    flags = _table_or_empty(spark, paths.table("badge_flags"), "user_id", BADGE_FLAGS_SCHEMA)
+    rates = _table_or_empty(spark, paths.table("comment_rates"), "user_id", COMMENT_RATES_SCHEMA)
     fresh = enrich_many(profile_users(users), [(posts, "owner_user_id"), (flags, "user_id"), (rates, "user_id")],
                         "Id").select(*PROFILE_COLUMNS)
     table = paths.table("user_profile")
     if storage.committed_run(spark, table):
-        current = storage.read_table(spark, table)
+        current = read_upserted(spark, table, PROFILE_KEY)
         differing = fresh.subtract(current).unionByName(current.subtract(fresh))
         keys = differing.select(*PROFILE_KEY).distinct()
         changed = fresh.join(keys, [fresh[k].eqNullSafe(keys[k]) for k in PROFILE_KEY], "left_semi")
-        upsert(changed, table, PROFILE_KEY)
+        upsert(changed, table)
     else:
-        storage.write_table(fresh, table)
-    return storage.read_table(spark, table)
+        upsert(fresh, table)
+    return read_upserted(spark, table, PROFILE_KEY)
 
 
 def user_profile_stream(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,

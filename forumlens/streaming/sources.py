@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumlens.schemas import ALL_TABLES
@@ -27,25 +27,49 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
-def upsert(batch: DataFrame, table_path: str, keys: list[str]) -> None:
-    """Replace the rows of ``keys`` present in ``batch`` and add new keys, as a new version.
+#: Ends the name of a version that holds the whole table, so that readers can leave out all earlier ones.
+WHOLE = "-whole"
+COMPACT_EVERY = 50
 
-    Key parts match null to null. Replaying a micro-batch after a failure writes the same
-    rows again, so the table converges to the same content (idempotent per batch).
+
+def upsert(batch: DataFrame, table_path: str) -> None:
+    """Add the new state of some keys to a maintained table, as one more version of just these rows.
+
+    What a batch writes follows its own size, not the table's. Replaying a micro-batch after a failure
+    adds the same rows again, which changes nothing for readers.
+    """
+    storage.append_table(batch, table_path)
+
+
+def read_upserted(spark: SparkSession, table_path: str, keys: list[str], only: DataFrame | None = None) -> DataFrame:
+    """The current rows of a maintained table: for each key, those of the newest version that has it.
+
+    Key parts match null to null. ``only`` limits the answer to its rows' values of the columns it has, which
+    must be among ``keys``.
+    """
+    names = [name for name, committed in storage.run_folders(spark, table_path) if committed]
+    whole = max((i for i, name in enumerate(names) if name.endswith(WHOLE)), default=0)
+    rows = spark.read.parquet(*(f"{table_path.rstrip('/')}/{name}" for name in names[whole:]))
+    columns = rows.columns
+    rows = rows.withColumn("_version", F.regexp_extract("_metadata.file_path", "/(v[^/]*)/[^/]*$", 1))
+    if only is not None:
+        rows = rows.join(only, only.columns, "left_semi")
+    newest = F.max("_version").over(Window.partitionBy(*keys))
+    return rows.withColumn("_newest", newest).where("_version = _newest").select(*columns)
+
+
+def compact(spark: SparkSession, table_path: str, keys: list[str]) -> None:
+    """Write the current rows as one version that replaces all earlier ones for readers.
+
+    Call it only from the function that also upserts, so that no version is added meanwhile.
     """
-    spark = batch.sparkSession
-    if storage.committed_run(spark, table_path):
-        current = storage.read_table(spark, table_path)
-        incoming = batch.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).distinct()
-        cond = [current[k].eqNullSafe(incoming[f"_k{i}"]) for i, k in enumerate(keys)]
-        merged = current.join(incoming, cond, "left_anti").unionByName(batch.select(*current.columns))
-    else:
-        merged = batch
-    storage.write_table(merged, table_path, mode="overwrite")
+    read_upserted(spark, table_path, keys).write.parquet(storage.new_run_path(table_path) + WHOLE)
 
 
 def upserting(table_path: str, keys: list[str]):
-    """A ``foreachBatch`` function that upserts each micro-batch into ``table_path``."""
+    """A ``foreachBatch`` function that upserts each micro-batch into ``table_path``, compacting now and then."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, table_path, keys)
+        upsert(batch, table_path)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact(batch.sparkSession, table_path, keys)
     return apply

@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from forumlens.plans import jobs, writing_jobs
+from forumlens.sources import storage
 from forumlens.streaming import jobs as stream_jobs
 from forumlens.streaming.jobs import StreamPaths
+from forumlens.streaming.sources import compact, read_upserted, upsert
 
 from comparison import assert_same_rows, spark_rows
 from conftest import data_root
@@ -68,3 +70,20 @@ def test_profile_stream_users_arriving_after_their_activity(spark, tmp_path):
     resumed = stream_jobs.user_profile_stream(spark, arriving, paths=paths)
     expected = jobs.user_profile(spark, source)
     assert_same_rows(resumed, expected.columns, spark_rows(expected))
+
+
+def test_maintained_table_writes_only_what_a_batch_holds(spark, scratch):
+    """Newer rows replace older ones per key, null keys included, before and after the table is compacted."""
+    table = f"{scratch}/table"
+    batch = lambda *rows: spark.createDataFrame(rows, "k bigint, part string, n int")
+    upsert(batch((1, "a", 1), (1, "b", 1), (2, "a", 1), (None, "a", 1)), table)
+    upsert(batch((1, "a", 2), (None, "a", 2)), table)
+    now = [(1, "a", 2), (1, "b", 1), (2, "a", 1), (None, "a", 2)]
+    current = lambda **only: sorted(map(tuple, read_upserted(spark, table, ["k", "part"], **only).collect()), key=str)
+    assert [spark.read.parquet(f"{table}/{name}").count() for name, _ in storage.run_folders(spark, table)] == [4, 2]
+    assert current() == sorted(now, key=str)
+    assert current(only=batch((1, "x", 0)).select("k")) == now[:2]
+    compact(spark, table, ["k", "part"])
+    assert current() == sorted(now, key=str)
+    upsert(batch((2, "a", 3)), table)
+    assert current() == sorted([*now[:2], (2, "a", 3), now[3]], key=str)
