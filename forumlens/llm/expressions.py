@@ -6,7 +6,6 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -27,10 +26,5 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def with_fields(schema: StructType, *names: str) -> StructType:
-    """A copy of ``schema`` with 64-bit integer columns added."""
-    return StructType([*schema.fields, *(StructField(n, LongType()) for n in names)])
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -53,7 +53,18 @@ class LineIndex:
             if len(runs) >= self.fanout:
                 merged = reduce(DataFrame.unionByName, map(self.spark.table, runs))
                 self._write_run(merged.repartition(self.buckets, *HASH), level + 1)
-                runs.clear()
+                self._forget(runs)
+
+    def _forget(self, runs: list[str]) -> None:
+        """Take runs out of the session's catalog; results that still read their files stay valid."""
+        for name in runs:
+            self.spark.sql(f"DROP TABLE {name}")
+        runs.clear()
+
+    def close(self) -> None:
+        """End the index; nothing can be added afterwards."""
+        for runs in self.levels:
+            self._forget(runs)
 
     def add(self, docs: DataFrame) -> DataFrame:
         """Index a batch and return it without the lines that earlier documents hold.
@@ -100,4 +111,6 @@ def dedup_lines(docs: DataFrame, batches: int = 4, min_chars: int = 10, fanout:
     doc_id = F.col("doc_id")
     parts = ([doc_id <= cuts[0], *((doc_id > a) & (doc_id <= b) for a, b in zip(cuts, cuts[1:])),
               (doc_id > cuts[-1]) | doc_id.isNull()] if cuts else [F.lit(True)])
-    return reduce(DataFrame.unionByName, [index.add(docs.where(part)) for part in parts])
+    cleaned = [index.add(docs.where(part)) for part in parts]
+    index.close()
+    return reduce(DataFrame.unionByName, cleaned)
