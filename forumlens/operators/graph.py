@@ -35,11 +35,11 @@ def interaction_edges(users: DataFrame, posts: DataFrame, comments: DataFrame) -
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id reachable from it (itself when isolated).
 
-    Randomised contraction: each round ranks the nodes by a fresh hash, merges every node into
-    the lowest-ranked one among itself and its neighbours, and keeps only the edges between
-    different merged nodes. A constant share of the nodes disappears per round whatever the shape
-    of the graph, so the number of rounds grows with the logarithm of the node count, on chains
-    too. The merges are then followed backwards to find each node's root.
+    Randomised contraction: each round ranks the nodes by a fresh hash. Every node chooses its lowest-ranked
+    neighbour and merges into that one or the node which that one chose, whichever ranks lower; only edges
+    between different merged nodes stay. A hub with its neighbours merges in one round, and on chains a constant
+    share of the nodes disappears per round, so the number of rounds grows with the logarithm of the
+    node count at most. The merges are then followed backwards to find each node's root.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` (direction is ignored, and
     edges with a null end are left out).
@@ -49,11 +49,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                    "component-links")
     merges: list[DataFrame] = []
     while not links.isEmpty():
-        seed = F.lit(len(merges))
-        best = F.min(F.struct(F.xxhash64(seed, "b").alias("rank"), F.col("b").alias("id")))
-        merge = stored(links.groupBy("a").agg(best.alias("best"))
-                       .select("a", F.least("best", F.struct(F.xxhash64(seed, "a").alias("rank"),
-                                                             F.col("a").alias("id")))["id"].alias("into")),
+        def ranked(node: str, seed: int = len(merges)) -> F.Column:
+            return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("id"))
+
+        chosen = links.groupBy("a").agg(F.min(ranked("b"))["id"].alias("first"))
+        onward = chosen.select(F.col("a").alias("first"), F.col("first").alias("second"))
+        merge = stored(chosen.join(onward, "first").select("a", F.least(ranked("first"), ranked("second"))["id"].alias("into")),
                        "component-merges")
         merges.append(merge)
         links = stored(links.join(merge, "a").select(F.col("into").alias("from"), "b")
