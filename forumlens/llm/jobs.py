@@ -14,6 +14,7 @@ from forumlens.llm.language import predict_language, train_language_model
 from forumlens.llm.line_dedup import dedup_lines
 from forumlens.llm.packing import pack_documents
 from forumlens.llm.quality import quality_verdicts
+from forumlens.llm.shipping import ship_package
 from forumlens.llm.simhash import near_duplicates
 from forumlens.llm.toxicity import FactorizationMachine, score_toxicity, train_toxicity
 from forumlens.llm.warc import read_captures, write_archives
@@ -21,6 +22,7 @@ from forumlens.session import fresh_work_dir, table_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -94,6 +96,7 @@ def warc_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and list, from the formatted texts, digests of their turns and of what is trained on."""
+    ship_package(turns.sparkSession)
     back = read_conversations(format_conversations(turns))
     written = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     trained = F.array_join("trained", "")
