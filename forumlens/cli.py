@@ -1,4 +1,4 @@
-"""Command line: run the whole profile job, or build the profile alone.
+"""Command line: run the whole profile job, build the profile alone, or load a feed of position reports.
 
     spark-submit --py-files forumlens.zip forumlens/cli.py profile-job \\
         --input /data/dump --stage /data/staged --csv /data/out/csv \\
@@ -38,35 +38,43 @@ def main(argv: list[str] | None = None) -> int:
     job.add_argument("--input-format", choices=["parquet", "xml"], default="parquet")
     job.add_argument("--stage", required=True, help="staging folder")
     job.add_argument("--csv", required=True, help="CSV output folder")
-    job.add_argument("--jdbc-url", required=True)
     job.add_argument("--jdbc-table", default="user_profile")
-    job.add_argument("--jdbc-properties", help="file of key=value connection properties")
     job.add_argument("--as-of", default=dt.date.today().isoformat(), help="count back from this day (default: today)")
     job.add_argument("--mode", choices=["error", "overwrite"], default="error")
     prof = sub.add_parser("profile", help="build the profile and write it as Parquet")
     prof.add_argument("--input", required=True)
     prof.add_argument("--output", required=True)
     prof.add_argument("--as-of", default=dt.date.today().isoformat(), help="count back from this day (default: today)")
-    for sub_parser in (job, prof):
+    feed = sub.add_parser("position-feed", help="append the valid reports of a tab-separated feed to a database table")
+    feed.add_argument("--input", required=True, help="feed file or folder")
+    feed.add_argument("--jdbc-table", default="position_reports_clean")
+    for sub_parser in (job, feed):
+        sub_parser.add_argument("--jdbc-url", required=True)
+        sub_parser.add_argument("--jdbc-properties", help="file of key=value connection properties")
+        sub_parser.add_argument("--jdbc-connections", type=int, default=32, help="connections to the database at a time")
+    for sub_parser in (job, prof, feed):
         sub_parser.add_argument("--cluster-defaults", action=argparse.BooleanOptionalAction, default=True,
                                 help="partition sizing for terabytes of input (off for small local runs)")
     args = parser.parse_args(argv)
 
-    from forumlens.plans import jobs, publish
+    from forumlens.plans import jobs, publish, writing_jobs
     from forumlens.session import build_session
     from forumlens.sources import storage
     from forumlens.sources.jdbc import JdbcTarget
 
     spark = build_session(app_name=f"forumlens-{args.command}", cluster_defaults=args.cluster_defaults)
-    if args.command == "profile-job":
-        props = read_properties(args.jdbc_properties) if args.jdbc_properties else {}
-        target = JdbcTarget(args.jdbc_url, args.jdbc_table, props)
+    if args.command == "profile":
+        storage.write_table(jobs.user_profile(spark, args.input, args.as_of), args.output)
+        return 0
+    props = read_properties(args.jdbc_properties) if args.jdbc_properties else {}
+    target = JdbcTarget(args.jdbc_url, args.jdbc_table, props, args.jdbc_connections)
+    if args.command == "position-feed":
+        writing_jobs.position_feed_job(spark, args.input, target)
+    else:
         result = publish.profile_job(spark, args.input, args.stage, args.csv, target, args.as_of, args.mode,
                                      args.input_format)
         for row in result.report.collect():
             print(f"{row.step}\t{row.row_count}")
-    else:
-        storage.write_table(jobs.user_profile(spark, args.input, args.as_of), args.output)
     return 0
 
 

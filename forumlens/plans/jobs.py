@@ -45,6 +45,11 @@ def user_profile_as_of_snapshot(spark: SparkSession, tables_dir: str, as_of=AS_O
     return profile.user_profile_as_of_snapshot(dump_tables(spark, tables_dir), as_of)
 
 
+def profile_history(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """The features of every user at each month end."""
+    return profile.profile_history(dump_tables(spark, tables_dir), as_of)
+
+
 def profile_preview(spark: SparkSession, tables_dir: str, n: int = 20, as_of=AS_OF) -> DataFrame:
     """The first ``n`` profile rows in a fixed order."""
     return profile.profile_preview(user_profile(spark, tables_dir, as_of), n)
@@ -166,11 +171,6 @@ def latest_user_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.latest_user_version(read_table(spark, tables_dir, "users"))
 
 
-def user_versions_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validity history of each user's versions."""
-    return users.user_versions_history(read_table(spark, tables_dir, "users"))
-
-
 def duplicate_user_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids carried by more than one distinct user row."""
     return users.duplicate_user_ids(read_table(spark, tables_dir, "users"))

@@ -8,14 +8,15 @@ the profile because the joins start from the users.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlens.functions.columns import end_of_day
-from forumlens.operators.badges import badge_flags_any, badge_flags_first
-from forumlens.operators.comments import comment_features
+from forumlens.functions.columns import as_date, elapsed_months, end_of_day, exact_label_flag
+from forumlens.operators.badges import FLAG_LABELS, badge_flags_any, badge_flags_first
+from forumlens.operators.comments import comment_features, rate_over_active_months, rate_over_span
 from forumlens.operators.dedup import distinct_projection, distinct_table
 from forumlens.operators.joins import enrich_many
 from forumlens.operators.posts import DEFAULT_AS_OF, DEFAULT_DAYS, post_features
@@ -99,6 +100,58 @@ def user_profile_as_of_snapshot(tables: DumpTables, as_of=DEFAULT_AS_OF, days: i
     return user_profile(snapshot_tables(tables, as_of), as_of, days)
 
 
+def month_ends(users: DataFrame, as_of) -> DataFrame:
+    """Per user id, the last day of each month from the first sign-up to the last month over by ``as_of``."""
+    last = (as_date(as_of) + dt.timedelta(days=1)).replace(day=1) - dt.timedelta(days=1)
+    first = F.last_day(F.to_date(F.min("creation_date"))).alias("first")
+    months = F.sequence(F.trunc("first", "month"), F.trunc(F.lit(last), "month"), F.expr("interval 1 month"))
+    return (users.groupBy(F.col("id").alias("Id")).agg(first).where(F.col("first") <= F.lit(last))
+            .select("Id", F.explode(months).alias("month")).select("Id", F.last_day("month").alias("month_end")))
+
+
+def profile_history(tables: DumpTables, as_of=DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
+    """The seven features of every user id at each month end, as a snapshot of that day would give them.
+
+    Activity is first reduced to one row per user and month; running totals over these rows then give
+    all month ends at once. A window holds a few rows per month of one user, however active. A post
+    counts as recent at the end of its own month and of the next ``days // 28`` at most.
+    """
+    tables = tables.distinct()
+    created = F.to_date("creation_date")
+    month = F.last_day(created).alias("month_end")
+    later = range(days // 28 + 1)
+    posts = (tables.posts.where("owner_user_id is not null and creation_date is not null")
+             .groupBy(F.col("owner_user_id").alias("Id"), month)
+             .agg(F.count(F.lit(1)).alias("posts"),
+                  F.max(F.when(F.col("comment_count") >= 1, F.col("creation_date"))).alias("last_commented"),
+                  *[F.count_if(created >= F.date_sub(F.last_day(F.add_months(created, k)), days)).alias(f"recent_{k}") for k in later]))
+    comments = (tables.comments.where("user_id is not null and creation_date is not null")
+                .groupBy(F.col("user_id").alias("Id"), month)
+                .agg(F.count(F.lit(1)).alias("comments"), F.min("creation_date").alias("first_comment"),
+                     F.max("creation_date").alias("last_comment")))
+    awarded = F.last_day(F.coalesce(F.to_date("date"), F.lit("0001-01-01").cast("date")))
+    flags = (tables.badges.where("user_id is not null").groupBy(F.col("user_id").alias("Id"), awarded.alias("month_end"))
+             .agg(*[F.max(exact_label_flag("name", label)).alias(flag) for flag, label in FLAG_LABELS.items()]))
+    rows = month_ends(tables.users, as_of).withColumn("reported", F.lit(True))
+    for activity in (posts, comments, flags):
+        rows = rows.unionByName(activity, allowMissingColumns=True)
+    rows = rows.withColumn("month", F.year("month_end") * 12 + F.month("month_end"))
+    by_month = Window.partitionBy("Id").orderBy("month")
+    so_far = by_month.rangeBetween(Window.unboundedPreceding, 0)
+    recent = sum((F.coalesce(F.sum(f"recent_{k}").over(by_month.rangeBetween(-k, -k)), F.lit(0)) for k in later), F.lit(0))
+    running = rows.select(
+        "Id", "month_end", "reported",
+        F.max("last_commented").over(so_far).alias("Last_creationDate"),
+        F.sum("posts").over(so_far).alias("TotalPostsCount"),
+        F.nullif(recent, F.lit(0)).cast("bigint").alias("PostsCountLast90Days"),
+        *[F.max(flag).over(so_far).alias(flag) for flag in FLAG_LABELS],
+        F.sum("comments").over(so_far).alias("n"), F.count("comments").over(so_far).alias("months"),
+        F.min("first_comment").over(so_far).alias("first_ts"), F.max("last_comment").over(so_far).alias("last_ts"))
+    rates = {"AverageComment_OverPeriod": rate_over_span(F.col("n"), elapsed_months("last_ts", "first_ts")),
+             "AverageValue_OverActiveMonths": rate_over_active_months(F.col("n"), F.nullif("months", F.lit(0)))}
+    return running.where("reported").withColumns(rates).select("Id", "month_end", *FEATURE_NAMES)
+
+
 def profile_preview(profile: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` profile rows by Id, LastAccessDate (nulls first), Reputation, Views."""
     return profile.orderBy(F.col("Id").asc(), F.col("LastAccessDate").asc_nulls_first(),

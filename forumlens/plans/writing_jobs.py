@@ -7,21 +7,18 @@ Each function returns what the job reports or wrote, as a DataFrame.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlens.operators import positions, quality
 from forumlens.operators.dedup import distinct_table
-from forumlens.plans import publish, staging
-from forumlens.plans.jobs import AS_OF, dump_tables
-from forumlens.plans.profile import user_profile
-from forumlens.schemas import USERS
+from forumlens.plans import maintenance, profile, staging
+from forumlens.plans.jobs import AS_OF
+from forumlens.schemas import POSITION_REPORTS, USERS
 from forumlens.session import fresh_work_dir
 from forumlens.sources import storage
 from forumlens.sources.dump import read_table
-from forumlens.sources.files import scan_csv, sink_csv
-from forumlens.sources.jdbc import JdbcTarget, embedded_database, sink_jdbc
+from forumlens.sources.files import scan_csv, scan_delimited, sink_csv
+from forumlens.sources.jdbc import JdbcTarget, sink_jdbc
 
 
 def stage_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,18 +52,16 @@ def stage_badges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stage_one(spark, tables_dir, "badges")
 
 
-def publish_profile(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    """Publish the profile to CSV and to an in-process database table; the rows written."""
-    work = fresh_work_dir(spark, "publish")
-    target = embedded_database(f"forumlens_{uuid.uuid4().hex[:12]}")
-    return publish.publish_profile(user_profile(dump_tables(spark, tables_dir), as_of), f"{work}/csv", target)
+def staged_user_profile(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """The profile built from freshly staged tables, as the whole job builds it."""
+    stage_dir = fresh_work_dir(spark, "stage")
+    staging.stage_dump(spark, tables_dir, stage_dir)
+    return profile.user_profile(maintenance.staged_tables(spark, stage_dir), as_of, inputs_distinct=True)
 
 
-def profile_job(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    """The whole job into fresh staging and CSV folders and an in-process database; the rows published."""
-    work = fresh_work_dir(spark, "profile-job")
-    target = embedded_database(f"forumlens_{uuid.uuid4().hex[:12]}")
-    return publish.profile_job(spark, tables_dir, f"{work}/staged", f"{work}/csv", target, as_of).published
+def user_versions_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The users merged into a fresh version history table; the table."""
+    return maintenance.update_user_versions(read_table(spark, tables_dir, "users"), fresh_work_dir(spark, "user-versions"))
 
 
 def sink_csv_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,11 +107,12 @@ def clean_positions_to_tables(spark: SparkSession, tables_dir: str, clean_path:
     return spark.read.parquet(written)
 
 
-def clean_positions_to_jdbc(spark: SparkSession, tables_dir: str, target: JdbcTarget) -> DataFrame:
-    """Append the kept reports to a database table (at-least-once) and return them."""
-    kept = positions.clean_positions(read_table(spark, tables_dir, "position_reports"))
-    sink_jdbc(kept, target, mode="append")
-    return kept
+def position_feed_job(spark: SparkSession, feed_path: str, target: JdbcTarget) -> None:
+    """Read the tab-separated feed and append its reports with valid coordinates to a database table.
+
+    Repeated lines stay repeated, and a second run appends the same rows again.
+    """
+    sink_jdbc(positions.clean_positions(scan_delimited(spark, feed_path, POSITION_REPORTS)), target, mode="append")
 
 
 def _validate(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:

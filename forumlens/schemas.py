@@ -188,11 +188,4 @@ LEGACY_PROFILE_TABLE_TYPES = [
     ("AverageValue_OverActiveMonths", "float"),
 ]
 
-# The table the publish job writes: the legacy table with WebsiteUrl as unbounded text, and text
-# columns as unbounded text, since the job's own table is created from the export schema.
-PUBLISH_TABLE_TYPES = [
-    (name, "text" if name == "WebsiteUrl" or kind.startswith("varchar") else kind)
-    for name, kind in LEGACY_PROFILE_TABLE_TYPES
-]
-
 DATE = DateType()

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,11 +16,12 @@ from forumlens.plans.profile import user_profile
 from forumlens.schemas import POSITION_REPORTS, USERS
 from forumlens.sources import storage
 from forumlens.sources.files import scan_csv, scan_delimited, sink_csv
-from forumlens.sources.jdbc import embedded_database, scan_jdbc, sink_jdbc
+from forumlens.sources.jdbc import scan_jdbc, sink_jdbc
 from forumlens.sources.dump import read_table
 from forumlens.sources.xml import scan_xml
 
 from conftest import data_root
+from databases import embedded_database
 
 # A made-up users document: byte-order mark, entities, umlauts, emoji, an empty attribute, an
 # attribute absent from one row, a value with a leading zero, padding, a malformed timestamp,
@@ -125,7 +124,7 @@ def test_delimited_feed_keeps_empty_text(spark, tmp_path):
 
 
 def test_jdbc_append_twice_doubles_and_sliced_read_returns_every_row(spark):
-    target = embedded_database(f"t_{uuid.uuid4().hex[:8]}")
+    target = embedded_database()
     df = spark.createDataFrame([(i, None if i % 3 else f"n{i}") for i in range(-5, 40)] + [(None, "no id")],
                                "Id long, name string")
     sink_jdbc(df, target)
@@ -194,10 +193,19 @@ def test_cleaned_positions_append_to_tables_and_database(spark, tmp_path):
     assert storage.read_appended(spark, clean_path).count() == 2 * kept.count()
     total = read_table(spark, tables_dir, "position_reports").count()
     assert storage.read_appended(spark, quarantine_path).count() == 2 * (total - kept.count())
-    target = embedded_database(f"c_{uuid.uuid4().hex[:8]}")
-    writing_jobs.clean_positions_to_jdbc(spark, tables_dir, target)
-    back = publish.conform(scan_jdbc(spark, target), kept.schema)
-    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, kept.collect()), key=repr)
+
+
+def test_position_feed_is_appended_to_the_database_on_every_run(spark, tmp_path):
+    # Made-up feed: an empty field, the null token, a point at (0, 0), an unreadable latitude and time.
+    header = "\t".join(f.name for f in POSITION_REPORTS.fields)
+    lines = ["1\tbus\t2020-01-01 10:00:00.000001\tsoon\t0\t-74.5\t\tnull\tp\t0.1", "2\tbus\tnull\tnull\t0\t0\tr\tt\tp\t1",
+             "3\tbus\tnull\tnull\tnorth\t1\tr\tt\tp\t1", "4\tbus\tnull\tnull\t90\t181\tr\tt\tp\t1"]
+    _write(tmp_path, "feed.tsv", "\n".join([header, *lines]) + "\n")
+    target = embedded_database("position_reports_clean")
+    for runs in (1, 2):
+        writing_jobs.position_feed_job(spark, str(tmp_path), target)
+        kept = publish.conform(scan_jdbc(spark, target), POSITION_REPORTS).collect()
+        assert [tuple(r) for r in kept] == runs * [(1, "bus", dt.datetime(2020, 1, 1, 10, 0, 0, 1), None, 0.0, -74.5, "", None, "p", 0.1)]
 
 
 def test_sort_by_activity_orders_counts(spark):
@@ -239,7 +247,7 @@ def test_stage_dump_from_xml_files(spark, tmp_path):
 def test_profile_job_from_xml_files(spark, tmp_path):
     xml_dir = str(tmp_path / "dump")
     _write_dump_xml(xml_dir)
-    target = embedded_database(f"j_{uuid.uuid4().hex[:8]}")
+    target = embedded_database()
     result = publish.profile_job(spark, xml_dir, str(tmp_path / "staged"), str(tmp_path / "csv"), target,
                                  input_format="xml")
     row = result.published.first()
