@@ -9,6 +9,7 @@ Every task packs the documents it reads, with a bounded number of them waiting a
 from __future__ import annotations
 
 import re
+import string
 import unicodedata
 from array import array
 from collections.abc import Iterator
@@ -31,6 +32,9 @@ BYTE_LETTERS = {b: chr(b) for b in _PRINTABLE} | {
 
 #: Letters with punctuation after them: the tokenizer always separates the two.
 WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]+)")
+#: Takes ASCII punctuation out. What is left of a lower-cased word may hold an accent of its own (as of a dotted
+#: capital I), which the tokenizer puts with the punctuation.
+MARKS = str.maketrans("", "", string.punctuation)
 
 
 class WordTokenizer:
@@ -50,7 +54,7 @@ class WordTokenizer:
             if text.islower() and max(text) < "\u0250" and unicodedata.is_normalized("NFC", text):
                 written = text if text.isascii() else word.decode("latin-1").translate(BYTE_LETTERS)
                 return array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
-        elif marked := WORD_AND_MARKS.fullmatch(text):
+        elif text.lower().translate(MARKS).isalpha() and (marked := WORD_AND_MARKS.fullmatch(text)):
             letters, marks = marked.groups()
             return self._word(letters.encode()) + self._word(marks.encode())
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
