@@ -20,13 +20,14 @@ to keep it running.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forumlens.functions.columns import cutoff_timestamp, elapsed_months, exact_label_flag, month_start
+from forumlens.functions.columns import cutoff_timestamp, elapsed_months, exact_label_flag, month_start, ntz_literal
 from forumlens.operators.badges import FLAG_LABELS
 from forumlens.operators.comments import rate_over_active_months, rate_over_span
 from forumlens.operators.dedup import distinct_table
@@ -218,6 +219,9 @@ def start_positions_windowed(reports: DataFrame, paths: StreamPaths, trigger: di
     is decided per row from its two times, so it never depends on batch boundaries; late
     reports are not counted, only tallied in ``late_dropped``. Distinct vehicles are a set per
     window, bounded by the vehicles one route has in five minutes.
+
+    ``route_windows`` follows every change, late tallies included. ``final_windows`` gets each window's reports
+    and vehicles once, when arrivals have passed the last time at which a report still counts.
     """
     w = F.window("recorded_at", WINDOW)
     late = F.col("received_at") > F.col("w.end") + F.expr(f"INTERVAL {ALLOWED_LATENESS_MINUTES} MINUTES")
@@ -226,9 +230,34 @@ def start_positions_windowed(reports: DataFrame, paths: StreamPaths, trigger: di
     counts = (counted.groupBy("route_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"))
               .agg(F.count_if(~F.col("late")).alias("reports"),
                    F.size(F.collect_set(F.when(~F.col("late"), F.col("vehicle_id")))).cast("bigint").alias("vehicles"),
-                   F.count_if(F.col("late")).alias("late_dropped")))
-    return _start(counts, paths, "positions_windowed", trigger,
-                  upserting(paths.table("route_windows"), ["route_id", "window_start"]))
+                   F.count_if(F.col("late")).alias("late_dropped"), F.max("received_at").alias("last_arrival")))
+    keys = ["route_id", "window_start"]
+    add_windows = upserting(paths.table("route_windows"), keys)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        add_windows(batch.drop("last_arrival"), batch_id)
+        before, now = _arrivals(batch, batch_id, paths.table("arrivals"))
+        closes = F.col("window_start") + F.expr(f"INTERVAL {WINDOW}") + F.expr(f"INTERVAL {ALLOWED_LATENESS_MINUTES} MINUTES")
+        closed = (closes < ntz_literal(now)) if now else F.lit(False)
+        if before:
+            closed &= closes >= ntz_literal(before)
+        windows = read_upserted(batch.sparkSession, paths.table("route_windows"), keys).where(closed & (F.col("reports") > 0))
+        upsert(windows.drop("late_dropped"), paths.table("final_windows"))
+        batch.unpersist()
+
+    return _start(counts, paths, "positions_windowed", trigger, apply)
+
+
+def _arrivals(batch: DataFrame, batch_id: int, table: str) -> tuple[dt.datetime | None, dt.datetime | None]:
+    """The latest arrival before this micro-batch and up to it, from a table of one row per batch.
+
+    Replaying a batch gives the same two times.
+    """
+    upsert(batch.agg(F.lit(batch_id).cast("long").alias("batch"), F.max("last_arrival").alias("until")), table)
+    until = lambda which: F.max(F.when(which, F.col("until")))
+    row = storage.read_appended(batch.sparkSession, table).agg(until(F.col("batch") < batch_id), until(F.col("batch") <= batch_id)).first()
+    return row[0], row[1]
 
 
 def positions_windowed_counts_stream(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,

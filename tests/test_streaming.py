@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from forumlens.plans import jobs, writing_jobs
 from forumlens.sources import storage
+from forumlens.sources.dump import read_table
 from forumlens.streaming import jobs as stream_jobs
 from forumlens.streaming.jobs import StreamPaths
 from forumlens.streaming.sources import compact, read_upserted, upsert
@@ -87,3 +88,19 @@ def test_maintained_table_writes_only_what_a_batch_holds(spark, scratch):
     assert current() == sorted(now, key=str)
     upsert(batch((2, "a", 3)), table)
     assert current() == sorted([*now[:2], (2, "a", 3), now[3]], key=str)
+
+
+def test_each_window_is_emitted_once_when_no_report_can_count_any_more(spark, tmp_path):
+    reports = read_table(spark, str(data_root() / "odd"), "position_reports")
+    cuts = [F.lit(c) for c in reports.select(F.percentile_approx(F.unix_seconds(F.col("received_at").cast("timestamp")), [0.3, 0.6])).first()[0]]
+    part = F.when(F.unix_seconds(F.col("received_at").cast("timestamp")) < cuts[0], 0).when(
+        F.unix_seconds(F.col("received_at").cast("timestamp")) < cuts[1], 1).otherwise(2)
+    paths = StreamPaths(str(tmp_path / "state"))
+    for number in range(3):
+        reports.where(part == number).coalesce(1).write.mode("append").parquet(f"{tmp_path}/position_reports.parquet")
+        windows = stream_jobs.positions_windowed_counts_stream(spark, str(tmp_path), paths=paths)
+    emitted = storage.read_appended(spark, paths.table("final_windows")).select("route_id", "window_start", "reports", "vehicles")
+    end = reports.agg(F.max("received_at")).first()[0]
+    closed = windows.where(F.col("window_start") + F.expr("INTERVAL 15 MINUTES") < F.lit(str(end)).cast("timestamp_ntz"))
+    assert_same_rows(emitted, emitted.columns, spark_rows(closed.select(*emitted.columns)))
+    assert 0 < emitted.count() <= windows.count()
