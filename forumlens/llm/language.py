@@ -49,7 +49,7 @@ class LanguageModel:
         start = 0
         while start < len(texts):
             end, chars = start, 0
-            while end < len(texts) and (end == start or chars + len(lowered[end]) < BLOCK_CHARS):
+            while end < len(texts) and (end == start or chars + len(lowered[end]) + 2 <= BLOCK_CHARS):
                 chars += len(lowered[end]) + 2
                 end += 1
             sizes = [len(t) + 2 for t in lowered[start:end]]

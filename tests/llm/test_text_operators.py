@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from forumlens.llm import jobs
 from forumlens.llm.decontamination import decontaminate
-from forumlens.llm.language import predict_language, train_language_model
+from forumlens.llm.language import BLOCK_CHARS, BUCKETS, LanguageModel, predict_language, train_language_model
 from forumlens.llm.packing import pack_documents
 from forumlens.llm.quality import quality_verdicts
 from forumlens.llm.toxicity import score_toxicity, train_toxicity
@@ -161,6 +161,18 @@ def test_language_of_odd_texts(spark):
     assert {r.lang_pred for r in predict_language(docs, untrained, ["doc_id"]).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("beyond", [-1, 0, 1])
+def test_language_of_texts_that_just_fill_a_block(beyond):
+    """Texts scored together get the scores that each gets alone, whether or not the last still fits the block.
+
+    They begin with line feeds, as these also follow a text that is scored alone.
+    """
+    model = LanguageModel(["a", "b"], np.zeros(2), np.random.default_rng(3).normal(0, 0.01, (BUCKETS, 2)))
+    texts = ["\n\nfirst text", "\n\n" + "ab c" * (BLOCK_CHARS // 8), "\n\nlast one"]
+    texts[1] += "x" * (BLOCK_CHARS + beyond - sum(len(t) + 2 for t in texts))
+    assert np.allclose(model.score(texts), np.concatenate([model.score([t]) for t in texts]))
+
+
 def test_toxicity_of_held_out_documents(spark):
     folder = str(data_root() / "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
