@@ -1,8 +1,8 @@
 """Main text of web pages, with the parts removed that a site repeats on its pages.
 
-Every element outside the prose of an article is hashed with all that it contains. Spark counts on how
-many different pages of a host each such subtree occurs; text inside a recurring subtree is site
-template and goes. Markup that names its purpose (menus, footers, adverts, forms) goes at once.
+Every element outside the prose of an article is hashed with all that it contains. Spark counts next to
+how many different main texts of a host each such subtree occurs; text inside a recurring subtree is
+site template and goes. Markup that names its purpose (menus, footers, adverts, forms) goes at once.
 """
 
 from __future__ import annotations
@@ -34,7 +34,19 @@ FURNITURE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "sear
 MODEL = StructType([
     StructField("blocks", ArrayType(StructType([StructField("text", StringType()), StructField("inside", ArrayType(LongType()))]))),
     StructField("subtrees", ArrayType(LongType())),
+    StructField("main", LongType()),
 ])
+#: Blocks of so many characters count as main text; shorter ones may be counters, dates and other small print.
+MAIN_CHARS = 40
+
+
+def main_text_hash(blocks: list[str]) -> int:
+    """Equal for copies of a text whose pages differ in small print only.
+
+    Where all blocks are short, those of at least half the longest one's length count.
+    """
+    least = min(MAIN_CHARS, max(map(len, blocks), default=0) / 2)
+    return xxhash.xxh64_intdigest("\0".join(b for b in blocks if len(b) >= least)) - (1 << 63)
 
 
 class Element:
@@ -111,14 +123,14 @@ class PageParser(HTMLParser):
         self.text.append(data)
 
     def finish(self) -> dict:
-        """The blocks of the article if the page marks one, else all, and every counted subtree."""
+        """The blocks of the article if the page marks one, else all; every counted subtree; a hash of the main text."""
         self.close()
         while len(self.open) > 1:
             self._close()
         self._end_block()
         article = any(block[2] for block in self.blocks)
-        return {"blocks": [{"text": t, "inside": inside} for t, inside, a in self.blocks if a or not article],
-                "subtrees": list(self.subtrees)}
+        blocks = [{"text": t, "inside": inside} for t, inside, a in self.blocks if a or not article]
+        return {"blocks": blocks, "subtrees": list(self.subtrees), "main": main_text_hash([b["text"] for b in blocks])}
 
 
 def parse_page(html: str | None) -> dict:
@@ -127,11 +139,12 @@ def parse_page(html: str | None) -> dict:
     return parser.finish()
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = 4) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = 4, min_share: float = 0.05) -> DataFrame:
     """One row per page: page_id, url and ``text``, its blocks joined by line feeds (empty if none).
 
-    A subtree is template if at least ``min_pages`` pages of one host with different html contain it, so
-    copies of one page make no template. Paragraphs, headings, lists and tables of a marked article are never
+    A subtree is template if it stands next to at least ``min_pages`` different main texts of one host, and to
+    at least ``min_share`` of all that the host has. Copies of an article thus make no template, whatever
+    else differs between their pages, nor does a passage that a few pages of a large host share. Paragraphs, headings, lists and tables of a marked article are never
     counted. Null html is an empty page; pages without a url count as one host.
     """
     columns = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
@@ -148,9 +161,11 @@ def extract_main_text(pages: DataFrame, min_pages: int = 4) -> DataFrame:
 
     parsed = stored(columns.mapInArrow(run, schema), "parsed-pages")
     host = F.lower(F.coalesce(F.regexp_extract("url", "^[^/]*//([^/:]*)", 1), F.lit("")))
-    subtrees = parsed.select(host.alias("host"), "content", F.explode("subtrees").alias("subtree"))
-    template = (subtrees.distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages"))
-                .where(F.col("pages") >= min_pages).select("host", "subtree"))
+    subtrees = parsed.select(host.alias("host"), "main", F.explode("subtrees").alias("subtree"))
+    repeated = (subtrees.distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages"))
+                .where(F.col("pages") >= min_pages))
+    hosts = parsed.select(host.alias("host"), "main").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
+    template = repeated.join(hosts, "host").where(F.col("pages") >= min_share * F.col("all_pages")).select("host", "subtree")
     # Most articles stand in no counted subtree; only the other pages have to look theirs up.
     settled = F.forall("blocks", lambda block: F.size(block["inside"]) == 0)
     looked_up = parsed.where(~settled)

@@ -68,6 +68,32 @@ def test_site_template_without_telling_markup(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    """Made-up pages: one story on several pages of a host, whose counters and surroundings differ."""
+    story = ["The river rose by two metres in the night and the bridge was closed.", "Nobody was hurt, and the school opens again on Monday."]
+    inner = "".join(f"<p>{p}</p>" for p in story)
+    marked = "<body><div>Our site</div><article><div><section>%s</section></div><div>Read {0} times</div></article></body>" % inner
+    plain = "<body><div>Our site</div><div>%s</div><div>Read {0} times</div></body>" % inner
+    other = "<body><div>Our site</div><div><p>Report number {0} is about something else that happened in town.</p></div></body>"
+    pages = [(100 * h + i, f"http://{host}.org/{i}", page.format(i)) for h, (host, page) in enumerate([("marked", marked), ("plain", plain)]) for i in range(6)]
+    pages += [(100 * h + i, f"http://{host}.org/{i}", other.format(i)) for h, host in enumerate(["marked", "plain"]) for i in range(10, 20)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+    for i in range(6):
+        assert found[i] == found[100 + i] == "\n".join([*story, f"Read {i} times"])
+    for i in range(10, 20):
+        assert found[i] == found[100 + i] == f"Report number {i} is about something else that happened in town."
+
+
+def test_passage_on_few_pages_of_a_large_host(spark):
+    """Made-up pages: four of 100 different ones quote the same passage, and all carry the same line of the site."""
+    quote = "<div>The council will meet again next week to decide about the bridge.</div>"
+    page = "<body><div>Our site</div><div>Report number {0} is about something that happened in town.</div>{1}</body>"
+    rows = [(i, f"http://a.org/{i}", page.format(i, quote if i < 4 else "")) for i in range(100)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    for i in range(100):
+        assert found[i] == f"Report number {i} is about something that happened in town." + (f"\n{quote[5:-6]}" if i < 4 else "")
+
+
 def test_furniture_inside_an_article(spark):
     html = """<html><head><title>T</title></head><body><header>Top</header><article><header><h1>Title</h1></header><p>One <b>two</b>
       three</p><div class="share-box">Share</div><aside>See also</aside><script>var a = "<p>no</p>";</script><form>Mail</form>
