@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
@@ -26,5 +26,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def in_sample(docs: DataFrame, share: float) -> Column:
+    """Whether a row belongs to a fixed sample of about ``share`` of the rows.
+
+    ``doc_id``, where there is one, tells copies of a text apart, so that they do not enter all together.
+    """
+    key = F.xxhash64(*(name for name in ("doc_id", "text") if name in docs.columns))
+    return F.pmod(key, F.lit(1 << 30)) < int((1 << 30) * share)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

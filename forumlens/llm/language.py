@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from forumlens.llm.expressions import in_sample
+
 BUCKETS = 1 << 16
 ORDERS = (2, 3)
 UNKNOWN = "und"
@@ -69,12 +71,12 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, max_rows: int = 10_000, smoothing: float = 0.1) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows with a null in either are left out.
 
-    A sample of about ``max_rows`` rows, chosen by a hash of the text, bounds the work.
+    A sample of about ``max_rows`` rows, chosen by a hash of ``doc_id`` (if given) and text, bounds the work.
     """
-    labelled = docs.where("text is not null and lang is not null").select("lang", "text")
+    labelled = docs.where("text is not null and lang is not null")
     rows = docs.where("lang is not null").count()
     if rows > max_rows:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int((1 << 30) * max_rows / rows))
+        labelled = labelled.where(in_sample(docs, max_rows / rows))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, np.ndarray] = {}
@@ -91,7 +93,7 @@ def train_language_model(docs: DataFrame, max_rows: int = 10_000, smoothing: flo
             yield pa.RecordBatch.from_arrays([pa.array([lang] * (len(used) + 1)), pa.array([-1, *used.tolist()], pa.int32()),
                                               pa.array([texts[lang], *counts[used].tolist()], pa.int64())], ["lang", "bucket", "n"])
 
-    counts = (labelled.repartition(8).mapInArrow(count, "lang string, bucket int, n long")
+    counts = (labelled.select("lang", "text").repartition(8).mapInArrow(count, "lang string, bucket int, n long")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(set(counts["lang"]))
     if not languages:

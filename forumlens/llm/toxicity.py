@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from forumlens.llm.expressions import in_sample
+
 #: A term is the first 4, 5, 6 or 12 bytes of a lower-cased word; the short ones meet inflected forms.
 PREFIXES = (4, 5, 6, 12)
 LETTER = np.array([48 <= b < 58 or 97 <= b < 123 or b >= 128 for b in range(256)])
@@ -118,20 +120,20 @@ def train_toxicity(labelled: DataFrame, max_rows: int = 8_000, max_terms: int =
                    epochs: int = 20, penalty: float = 1e-4) -> FactorizationMachine:
     """Fit on ``text`` and ``toxic`` (0 or 1); rows with a null in either are left out.
 
-    A sample of about ``max_rows`` rows, chosen by a hash of the text, is reduced to distinct term hashes in
+    A sample of about ``max_rows`` rows, chosen by a hash of ``doc_id`` (if given) and text, is reduced to distinct term hashes in
     Spark. The ``max_terms`` terms whose frequency differs most clearly between the classes enter the model.
     """
-    labelled = labelled.where("text is not null and toxic is not null").select(F.col("toxic").cast("int"), F.col("text").cast("binary"))
+    labelled = labelled.where("text is not null and toxic is not null")
     rows = labelled.count()
     if rows > max_rows:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int((1 << 30) * max_rows / rows))
+        labelled = labelled.where(in_sample(labelled, max_rows / rows))
 
     def reduce_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             terms = [np.unique(term_hashes([t.as_py()])[1]).tobytes() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(terms, pa.binary())], ["toxic", "terms"])
 
-    sample = labelled.mapInArrow(reduce_texts, "toxic int, terms binary").toPandas()
+    sample = labelled.select(F.col("toxic").cast("int"), F.col("text").cast("binary")).mapInArrow(reduce_texts, "toxic int, terms binary").toPandas()
     y = sample["toxic"].to_numpy(np.float32)
     if not 0 < y.sum() < len(y):  # nothing to tell apart
         return FactorizationMachine(np.zeros(0, np.uint32), 5.0 if len(y) and y.all() else -5.0, np.zeros(0), np.zeros((0, rank)))

@@ -161,6 +161,13 @@ def test_language_of_odd_texts(spark):
     assert {r.lang_pred for r in predict_language(docs, untrained, ["doc_id"]).collect()} == {"und"}
 
 
+def test_copies_are_sampled_like_other_texts(spark):
+    """Half of the rows hold one text; about half of the sample must, too."""
+    rows = [(i, "the same", "en") if i % 2 else (i, f"der Text {i}", "de") for i in range(4_000)]
+    model = train_language_model(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), max_rows=1_000)
+    assert model.languages == ["de", "en"] and np.allclose(np.exp(model.prior), 0.5, atol=0.1)
+
+
 @pytest.mark.parametrize("beyond", [-1, 0, 1])
 def test_language_of_texts_that_just_fill_a_block(beyond):
     """Texts scored together get the scores that each gets alone, whether or not the last still fits the block.
