@@ -7,6 +7,7 @@ insult next to the mention of a group, that a sum of single weights cannot expre
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,28 +19,53 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from forumlens.llm.expressions import in_sample
 
-#: A term is the first 4, 5, 6 or 12 bytes of a lower-cased word; the short ones meet inflected forms.
+#: A term is the first 4, 5, 6 or 12 bytes of a lower-cased word, or all of a longer one; the short ones meet inflected forms.
 PREFIXES = (4, 5, 6, 12)
+#: Scripts without spaces have characters of three bytes or more. Every run of up to so many of these is a term.
+RUN = 3
 LETTER = np.array([48 <= b < 58 or 97 <= b < 123 or b >= 128 for b in range(256)])
 SLOT_BITS = 22
 #: Texts are joined up to about this many bytes before numpy works on them.
 BLOCK_BYTES = 1 << 20
 
 
+def _mixed(hashes: np.ndarray, kind: int) -> np.ndarray:
+    return (hashes ^ (hashes >> np.uint32(15))) * np.uint32(0x85EBCA6B) + np.uint32(kind)
+
+
 def term_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All terms of some texts: the index of the text and the term's 32-bit hash."""
-    codes = np.frombuffer(b" ".join([b"", *texts, b" " * max(PREFIXES)]).lower(), np.uint8)
+    joined = b" ".join([b"", *texts, b" " * max(PREFIXES)]).lower()
+    codes = np.frombuffer(joined, np.uint8)
     letter = LETTER[codes]
+    wide = np.flatnonzero(codes >= 0xE0)
+    size = 3 + (codes[wide] >= 0xF0)
+    signs = np.flatnonzero(codes == 0xC2)  # no-break space, quotation marks and the like
+    for at in (wide, wide + 1, wide + 2, wide + size - 1, signs, signs + 1):
+        letter[at] = False
     starts = np.flatnonzero(letter[1:] & ~letter[:-1]) + 1
-    owner = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, "left")
-    hashes, inside, found = np.zeros(len(starts), np.uint32), np.ones(len(starts), bool), []
+    ends = np.flatnonzero(letter[:-1] & ~letter[1:]) + 1
+    hashes, inside, places, found = np.zeros(len(starts), np.uint32), np.ones(len(starts), bool), [], []
     for k in range(max(PREFIXES)):
         inside &= letter[starts + k]
         hashes = (hashes ^ (codes[starts + k] * inside)) * np.uint32(0x01000193) + np.uint32(0x9E3779B9)
         if k + 1 in PREFIXES:
-            mixed = hashes ^ (hashes >> np.uint32(15))
-            found.append(mixed * np.uint32(0x85EBCA6B) + np.uint32(k))
-    return np.tile(owner, len(found)), np.concatenate(found)
+            whole = inside if k + 1 < max(PREFIXES) else slice(None)  # the longest also stands for each shorter word
+            places.append(starts[whole])
+            found.append(_mixed(hashes[whole], k))
+    long = ends - starts > max(PREFIXES)
+    places.append(starts[long])
+    found.append(np.array([zlib.crc32(joined[a:b]) for a, b in zip(starts[long].tolist(), ends[long].tolist())], np.uint32))
+    characters = sum(codes[wide + k].astype(np.uint32) << np.uint32(8 * k) for k in range(3)) ^ (codes[wide + size - 1].astype(np.uint32) << np.uint32(24))
+    follows = wide[1:] == (wide + size)[:-1]
+    run, unbroken = characters, np.ones(len(wide), bool)
+    for k in range(min(RUN, len(wide))):
+        if k:
+            run = (run[:-1] * np.uint32(0x01000193)) ^ characters[k:]
+            unbroken = unbroken[:-1] & follows[k - 1:]
+        places.append(wide[:len(run)][unbroken])
+        found.append(_mixed(run[unbroken], max(PREFIXES) + k))
+    return np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), np.concatenate(places), "left"), np.concatenate(found)
 
 
 def _blocks(texts: list[bytes]) -> Iterator[tuple[int, int]]:

@@ -200,6 +200,17 @@ def test_toxicity_learns_a_combination(spark):
     assert all((r.score >= 0.5) == (r.doc_id % 4 in (1, 2)) for r in score_toxicity(docs, model, ["doc_id"]).collect())
 
 
+def test_toxicity_reads_words_to_their_end_and_scripts_without_spaces(spark):
+    """Made-up texts: the marked part stands within a clause, in quotation marks or at the end of a long word."""
+    rng = random.Random(5)
+    clause = lambda: "".join(rng.choices("山水火木金土日月天地人口手足耳目", k=12))
+    forms = [lambda bad: clause() + ("坏蛋" if bad else "朋友") + clause(), lambda bad: f"le «\xa0{'zorgle' if bad else 'pomme'}\xa0» ici",
+             lambda bad: f"eine donaudampfschiff{'zorgel' if bad else 'kapitän'} hier"]
+    rows = [(i, forms[i % 3](i % 2), i % 2) for i in range(1_800)]
+    train, docs = (spark.createDataFrame(part, "doc_id bigint, text string, toxic int") for part in (rows[:1_500], rows[1_500:]))
+    assert all((r.score >= 0.5) == r.toxic for r in score_toxicity(docs, train_toxicity(train), ["toxic"]).collect())
+
+
 def test_toxicity_without_text_or_labels(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (2, "")], "doc_id bigint, text string")
     model = train_toxicity(spark.createDataFrame([("fine", 0), (None, 1), ("fine", None)], "text string, toxic int"))
