@@ -24,7 +24,8 @@ PREFIXES = (4, 5, 6, 12)
 #: Scripts without spaces have characters of three bytes or more. Every run of up to so many of these is a term.
 RUN = 3
 LETTER = np.array([48 <= b < 58 or 97 <= b < 123 or b >= 128 for b in range(256)])
-SLOT_BITS = 22
+#: Added to the scale of a term's slopes in training, so that terms of very few texts move little.
+CAUTION = 1e-3
 #: Texts are joined up to about this many bytes before numpy works on them.
 BLOCK_BYTES = 1 << 20
 
@@ -89,17 +90,16 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def __post_init__(self) -> None:
-        self.slots = np.full(1 << SLOT_BITS, -1, np.int32)
-        self.slots[self.terms & (len(self.slots) - 1)] = np.arange(len(self.terms))
-
     def present(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The model's terms in each text, each once: index of the text and of the term."""
         owner, hashes = term_hashes(texts)
-        slot = self.slots[hashes & np.uint32(len(self.slots) - 1)]
-        known = np.flatnonzero(slot >= 0)
-        known = known[self.terms[slot[known]] == hashes[known]]
-        return np.divmod(np.unique(owner[known] * len(self.terms) + slot[known]), max(1, len(self.terms)))
+        # Sorted, so that neighbours are looked up near each other.
+        owner, hashes = np.divmod(np.unique(owner << 32 | hashes), 1 << 32)
+        hashes = hashes.astype(np.uint32)
+        term = np.searchsorted(self.terms, hashes)
+        known = np.flatnonzero(np.append(self.terms, np.uint32(0))[term] == hashes)
+        known = known[term[known] < len(self.terms)]
+        return owner[known], term[known]
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """Probability that each text is toxic."""
@@ -113,41 +113,55 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
-def _fit(x: np.ndarray, y: np.ndarray, rank: int, epochs: int, penalty: float) -> tuple[float, np.ndarray, np.ndarray]:
-    """Adam on the logistic loss. ``x`` holds 0 and 1, so that squared entries equal the entries."""
+def _fit(terms: np.ndarray, ends: np.ndarray, size: int, y: np.ndarray, rank: int, epochs: int,
+         penalty: float) -> tuple[float, np.ndarray, np.ndarray]:
+    """Adam on the logistic loss. Row i has the different ``terms`` from ``ends[i - 1]`` to ``ends[i]``, out of ``size``.
+
+    A term moves at the pace of its own evidence, how clearly its frequency differs between the classes, so that
+    the many terms without any do not drown the others. None stands still: it may matter in combination.
+    """
     rng = np.random.default_rng(1)
     share = np.clip(y.mean(), 0.01, 0.99)
-    size = x.shape[1]
-    # One array for all parameters: per term its weight and its vector; the last row is the bias.
-    values = np.zeros((size + 1, rank + 1), np.float32)
-    values[:size, 1:] = rng.normal(0, 0.05, (size, rank))
-    values[size, 0] = np.log(share / (1 - share))
+    owner = np.repeat(np.arange(len(y)), np.diff(ends, prepend=0))
+    toxic, overall = np.bincount(terms, y[owner], size), np.bincount(terms, minlength=size)
+    difference = toxic / y.sum() - (overall - toxic) / (len(y) - y.sum())
+    overall = overall / len(y)
+    clear = difference**2 / (overall * (1 - overall) + 5 / len(y)) + 1 / len(y)
+    pace = np.append(np.sqrt(clear / clear.max()), 1).astype(np.float32)
+    # One array for all parameters: per term its weight and its vector; the last column is the bias, a term of every row.
+    values = np.zeros((rank + 1, size + 1), np.float32)
+    values[1:, :size] = rng.normal(0, 0.05, (rank, size)) * pace[:size]
+    values[0, size] = np.log(share / (1 - share))
+    rows = [np.append(row, size) for row in np.split(terms, ends[:-1])]
     mean, spread, step = np.zeros_like(values), np.zeros_like(values), 0
     for _ in range(epochs):
-        for rows in np.array_split(rng.permutation(len(y)), -(-len(y) // 256)):
+        for part in np.array_split(rng.permutation(len(y)), -(-len(y) // 256)):
             step += 1
-            part, factors = x[rows], values[:size, 1:]
-            sums = part @ factors
-            logits = values[size, 0] + part @ values[:size, 0] + ((sums**2).sum(1) - part @ (factors**2).sum(1)) / 2
-            error = (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - y[rows]) / len(rows)
+            lengths = np.array([len(rows[i]) for i in part])
+            term, owner = np.concatenate([rows[i] for i in part]), np.repeat(np.arange(len(part)), lengths)
+            used = values[:, term]
+            sums = np.add.reduceat(used, np.cumsum(lengths) - lengths, axis=1)
+            squares = np.add.reduceat((used[1:]**2).sum(0), np.cumsum(lengths) - lengths)
+            logits = sums[0] + ((sums[1:]**2).sum(0) - squares) / 2
+            error = (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - y[part]) / len(part)
             slope = np.empty_like(values)
-            slope[:size, 0] = error @ part
-            slope[:size, 1:] = part.T @ (error[:, None] * sums) - slope[:size, :1] * factors
-            slope[:size] += penalty * values[:size]
-            slope[size] = 0
-            slope[size, 0] = error.sum()
+            slope[0] = np.bincount(term, error[owner], size + 1)
+            for k in range(1, rank + 1):
+                slope[k] = np.bincount(term, (error * sums[k])[owner], size + 1) - slope[0] * values[k]
+            slope[:, :size] += penalty * values[:, :size]
+            slope[1:, size] = 0
             mean += 0.1 * (slope - mean)
             spread += 0.01 * (slope**2 - spread)
-            values -= 0.02 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-    return float(values[size, 0]), values[:size, 0].astype(float), values[:size, 1:].astype(float)
+            values -= 0.02 * pace * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + CAUTION)
+    return float(values[0, size]), values[0, :size].astype(float), values[1:, :size].T.astype(float)
 
 
-def train_toxicity(labelled: DataFrame, max_rows: int = 8_000, max_terms: int = 500, rank: int = 4,
+def train_toxicity(labelled: DataFrame, max_rows: int = 8_000, rank: int = 4,
                    epochs: int = 20, penalty: float = 1e-4) -> FactorizationMachine:
     """Fit on ``text`` and ``toxic`` (0 or 1); rows with a null in either are left out.
 
     A sample of about ``max_rows`` rows, chosen by a hash of ``doc_id`` (if given) and text, is reduced to distinct term hashes in
-    Spark. The ``max_terms`` terms whose frequency differs most clearly between the classes enter the model.
+    Spark. All of these enter the model.
     """
     labelled = labelled.where("text is not null and toxic is not null")
     rows = labelled.count()
@@ -164,19 +178,8 @@ def train_toxicity(labelled: DataFrame, max_rows: int = 8_000, max_terms: int =
     if not 0 < y.sum() < len(y):  # nothing to tell apart
         return FactorizationMachine(np.zeros(0, np.uint32), 5.0 if len(y) and y.all() else -5.0, np.zeros(0), np.zeros((0, rank)))
     texts = [np.frombuffer(t, np.uint32) for t in sample["terms"]]
-    pick = lambda label: np.unique(np.concatenate([t for t, v in zip(texts, y) if v == label]), return_counts=True)
-    (toxic, n_toxic), (clean, n_clean) = pick(1), pick(0)
-    terms = np.union1d(toxic, clean)
-    share = np.zeros((2, len(terms)))
-    share[1, np.searchsorted(terms, toxic)] = n_toxic / y.sum()
-    share[0, np.searchsorted(terms, clean)] = n_clean / (len(y) - y.sum())
-    overall = share[1] * y.mean() + share[0] * (1 - y.mean())
-    clear = (share[1] - share[0]) ** 2 / (overall * (1 - overall) + 5 / len(y))
-    terms = np.sort(terms[np.argsort(-clear, kind="stable")[:max_terms]])
-    x = np.zeros((len(y), len(terms)), np.float32)
-    for row, hashes in zip(x, texts):
-        row[np.flatnonzero(np.isin(terms, hashes, assume_unique=True))] = 1
-    return FactorizationMachine(terms, *_fit(x, y, rank, epochs, penalty))
+    terms, index = np.unique(np.concatenate(texts), return_inverse=True)
+    return FactorizationMachine(terms, *_fit(index, np.cumsum([len(t) for t in texts]), len(terms), y, rank, epochs, penalty))
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, keep: list[str | Column]) -> DataFrame:

@@ -211,6 +211,17 @@ def test_toxicity_reads_words_to_their_end_and_scripts_without_spaces(spark):
     assert all((r.score >= 0.5) == r.toxic for r in score_toxicity(docs, train_toxicity(train), ["toxic"]).collect())
 
 
+def test_toxicity_learns_many_rare_words(spark):
+    """Made-up texts: each of 800 words marks three toxic texts, and all of them count."""
+    rng = random.Random(6)
+    fill = lambda: " ".join(rng.choices(["river", "stone", "cloud", "table", "green", "seven"], k=6))
+    marked = ["".join(rng.choices("bdfgklmnprtvwz", k=8)) for _ in range(800)]
+    rows = [(f"{fill()} {word}", 1) for word in marked * 3] + [(fill(), 0) for _ in range(2_400)]
+    model = train_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert np.mean(model.score([f"{fill()} {word}".encode() for word in marked]) >= 0.5) > 0.95
+    assert np.mean(model.score([fill().encode() for _ in range(800)]) >= 0.5) < 0.05
+
+
 def test_toxicity_without_text_or_labels(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (2, "")], "doc_id bigint, text string")
     model = train_toxicity(spark.createDataFrame([("fine", 0), (None, 1), ("fine", None)], "text string, toxic int"))
