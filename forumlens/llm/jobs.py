@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from forumlens.llm.chat import format_conversations, read_conversations
 from forumlens.llm.decontamination import decontaminate
+from forumlens.llm.expressions import ascii_lower
 from forumlens.llm.html import extract_main_text
 from forumlens.llm.language import predict_language, train_language_model
 from forumlens.llm.line_dedup import dedup_lines
+from forumlens.llm.merkle import fold, record_digest, witnesses
 from forumlens.llm.packing import pack_documents
 from forumlens.llm.quality import quality_verdicts
+from forumlens.llm.sharding import shard_of, with_slots, write_shards
 from forumlens.llm.shipping import ship_package
 from forumlens.llm.simhash import near_duplicates
 from forumlens.llm.toxicity import FactorizationMachine, score_toxicity, train_toxicity
@@ -107,3 +110,26 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 def html_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def sharding(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:
+    """Write all documents into equal shards by their id; each one's shard, place there, and shard if there were one more."""
+    doc_id = F.col("doc_id")
+    written = write_shards(_table(spark, tables_dir, "documents"), fresh_work_dir(spark, "shards"), doc_id, [1] * shards)
+    text = F.coalesce("text", F.lit(""))
+    return with_slots(written, [
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", shard_of(doc_id, [1] * (shards + 1)).alias("grown_shard")
+    ]).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def merkle_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The digests and witnesses of all documents, and whether these expose a third of the texts put in lower case."""
+    docs = _table(spark, tables_dir, "documents")
+    digest = lambda text: record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    tampered = F.when(_in_fold(3, 0), digest(ascii_lower(F.col("text"))))
+    proven = witnesses(docs.select("doc_id", "lang", digest(F.col("text")).alias("digest"), tampered.alias("tampered")), "lang", "doc_id")
+    siblings = F.array_join(F.transform("witness", lambda step: F.concat(step["before"], step["after"])), "")
+    folded = proven.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                           fold(F.coalesce("tampered", "digest"), F.col("witness")).alias("folded_root"))
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
