@@ -15,6 +15,7 @@ from forumlens.llm.language import predict_language, train_language_model
 from forumlens.llm.line_dedup import dedup_lines
 from forumlens.llm.merkle import fold, record_digest, witnesses
 from forumlens.llm.packing import pack_documents
+from forumlens.llm.phrases import collocations, strongest
 from forumlens.llm.quality import quality_verdicts
 from forumlens.llm.sharding import shard_of, with_slots, write_shards
 from forumlens.llm.shipping import ship_package
@@ -112,6 +113,12 @@ def html_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_main_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
+def phrase_mining(spark: SparkSession, tables_dir: str, top: int = 2000) -> DataFrame:
+    """The strongest collocations of each language among phrases of two to five words that occur 100 times or more."""
+    found = strongest(collocations(_table(spark, tables_dir, "documents"), "lang"), "lang", top)
+    return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
 def sharding(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:
     """Write all documents into equal shards by their id; each one's shard, place there, and shard if there were one more."""
     doc_id = F.col("doc_id")
