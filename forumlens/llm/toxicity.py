@@ -15,9 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from forumlens.llm.expressions import in_sample
+from forumlens.session import stored
 
 #: A term is the first 4, 5, 6 or 12 bytes of a lower-cased word, or all of a longer one; the short ones meet inflected forms.
 PREFIXES = (4, 5, 6, 12)
@@ -101,6 +103,12 @@ class FactorizationMachine:
         known = known[term[known] < len(self.terms)]
         return owner[known], term[known]
 
+    def logit(self, hashes: np.ndarray) -> float:
+        """The log-odds of a text with these different terms."""
+        known = np.flatnonzero(np.isin(self.terms, hashes))
+        factors = self.factors[known]
+        return float(self.bias + self.weights[known].sum() + ((factors.sum(0)**2).sum() - (factors**2).sum()) / 2)
+
     def score(self, texts: list[bytes]) -> np.ndarray:
         """Probability that each text is toxic."""
         logits = np.full(len(texts), self.bias)
@@ -156,30 +164,77 @@ def _fit(terms: np.ndarray, ends: np.ndarray, size: int, y: np.ndarray, rank: in
     return float(values[0, size]), values[0, :size].astype(float), values[1:, :size].T.astype(float)
 
 
-def train_toxicity(labelled: DataFrame, max_rows: int = 8_000, rank: int = 4,
-                   epochs: int = 20, penalty: float = 1e-4) -> FactorizationMachine:
+def _calibrated(logits: np.ndarray, y: np.ndarray) -> tuple[float, float]:
+    """Scale and offset that turn the logits of unseen texts into probabilities, by Newton's method."""
+    scale, offset = 1.0, 0.0
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-np.clip(scale * logits + offset, -30, 30)))
+        weight, error = p * (1 - p) + 1e-6, p - y
+        slopes = np.array([(error * logits).sum(), error.sum()])
+        bends = np.array([[(weight * logits**2).sum() + 1e-3, (weight * logits).sum()], [(weight * logits).sum(), weight.sum() + 1e-3]])
+        step = np.clip(np.linalg.solve(bends, slopes), -2, 2)
+        scale, offset = max(scale - step[0], 0.1), offset - step[1]
+    return scale, offset
+
+
+#: What one fit returns: labels and logits of the texts it did not see, or the model if it saw all.
+FITTED = pa.schema({"toxic": pa.list_(pa.int32()), "logits": pa.list_(pa.float64()), "terms": pa.binary(), "bias": pa.float64(),
+                    "weights": pa.binary(), "factors": pa.binary()})
+
+
+def train_toxicity(labelled: DataFrame, max_rows: int = 8_000, max_bytes: int = 32 << 20, rank: int = 4, epochs: int = 5,
+                   penalty: float = 1e-4, folds: int = 4) -> FactorizationMachine:
     """Fit on ``text`` and ``toxic`` (0 or 1); rows with a null in either are left out.
 
-    A sample of about ``max_rows`` rows, chosen by a hash of ``doc_id`` (if given) and text, is reduced to distinct term hashes in
-    Spark. All of these enter the model.
+    A sample of about ``max_rows`` rows and ``max_bytes`` of text, chosen by a hash of ``doc_id`` (if given) and text, is
+    reduced to distinct term hashes. A text longer than a hundredth of ``max_bytes`` is not learned from. All terms enter the model.
+
+    One Spark task fits the model on the whole sample. Others fit it without one of ``folds`` parts each and score that
+    part; from these scores of unseen texts follow the scale and offset of the model's own.
     """
-    labelled = labelled.where("text is not null and toxic is not null")
-    rows = labelled.count()
-    if rows > max_rows:
-        labelled = labelled.where(in_sample(labelled, max_rows / rows))
+    size = F.octet_length("text")
+    labelled = labelled.where("text is not null and toxic is not null").where(size <= max_bytes // 100)
+    rows, total = labelled.agg(F.count(F.lit(1)), F.sum(size)).first()
+    share = min(max_rows / max(rows, 1), max_bytes / max(total or 0, 1))
+    if share < 1:
+        labelled = labelled.where(in_sample(labelled, share))
 
     def reduce_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             terms = [np.unique(term_hashes([t.as_py()])[1]).tobytes() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(terms, pa.binary())], ["toxic", "terms"])
 
-    sample = labelled.select(F.col("toxic").cast("int"), F.col("text").cast("binary")).mapInArrow(reduce_texts, "toxic int, terms binary").toPandas()
-    y = sample["toxic"].to_numpy(np.float32)
-    if not 0 < y.sum() < len(y):  # nothing to tell apart
-        return FactorizationMachine(np.zeros(0, np.uint32), 5.0 if len(y) and y.all() else -5.0, np.zeros(0), np.zeros((0, rank)))
-    texts = [np.frombuffer(t, np.uint32) for t in sample["terms"]]
-    terms, index = np.unique(np.concatenate(texts), return_inverse=True)
-    return FactorizationMachine(terms, *_fit(index, np.cumsum([len(t) for t in texts]), len(terms), y, rank, epochs, penalty))
+    def fit(sample: pa.Table) -> pa.Table:
+        left_out = sample["run"][0].as_py()
+        sample = sample.sort_by("terms")
+        y = sample["toxic"].to_numpy().astype(np.float32)
+        texts = [np.frombuffer(t, np.uint32) for t in sample["terms"].to_pylist()]
+        unseen = np.arange(len(y)) % folds == left_out
+        seen = [t for t, other in zip(texts, unseen) if not other]
+        terms, index = np.unique(np.concatenate([np.zeros(0, np.uint32), *seen]), return_inverse=True)
+        if not 0 < y[~unseen].sum() < len(seen):  # nothing to tell apart
+            always = 5.0 if len(seen) and y[~unseen].all() else -5.0
+            machine = FactorizationMachine(np.zeros(0, np.uint32), always, np.zeros(0), np.zeros((0, rank)))
+        else:
+            machine = FactorizationMachine(terms, *_fit(index, np.cumsum([len(t) for t in seen]), len(terms), y[~unseen], rank, epochs, penalty))
+        logits = [machine.logit(t) for t, other in zip(texts, unseen) if other]
+        arrays = (machine.terms, machine.bias, machine.weights.astype(np.float32), machine.factors.astype(np.float32))
+        if left_out >= 0:
+            arrays = (b"", 0.0, b"", b"")
+        values = [y[unseen].astype(int).tolist(), logits, *(a.tobytes() if isinstance(a, np.ndarray) else a for a in arrays)]
+        return pa.table([[v] for v in values], schema=FITTED)
+
+    sample = labelled.select(F.col("toxic").cast("int"), F.col("text").cast("binary")).mapInArrow(reduce_texts, "toxic int, terms binary")
+    runs = stored(sample, "toxicity-sample").select("*", F.explode(F.sequence(F.lit(-1), F.lit(folds - 1))).alias("run"))
+    fitted = runs.groupBy("run").applyInArrow(fit, from_arrow_schema(FITTED)).collect()
+    if not fitted:
+        return FactorizationMachine(np.zeros(0, np.uint32), -5.0, np.zeros(0), np.zeros((0, rank)))
+    whole = next(r for r in fitted if not r.toxic)
+    y = np.array([t for r in fitted for t in r.toxic])
+    scale, offset = _calibrated(np.array([v for r in fitted for v in r.logits]), y) if 0 < y.sum() < len(y) else (1.0, 0.0)
+    factors = np.frombuffer(whole.factors, np.float32).reshape(-1, rank).astype(float)
+    return FactorizationMachine(np.frombuffer(whole.terms, np.uint32), scale * whole.bias + offset,
+                                scale * np.frombuffer(whole.weights, np.float32).astype(float), np.sqrt(scale) * factors)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, keep: list[str | Column]) -> DataFrame:

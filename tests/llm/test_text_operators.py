@@ -17,7 +17,7 @@ from forumlens.llm.decontamination import decontaminate
 from forumlens.llm.language import BLOCK_CHARS, BUCKETS, LanguageModel, predict_language, train_language_model
 from forumlens.llm.packing import pack_documents
 from forumlens.llm.quality import quality_verdicts
-from forumlens.llm.toxicity import score_toxicity, train_toxicity
+from forumlens.llm.toxicity import FactorizationMachine, score_toxicity, term_hashes, train_toxicity
 
 from conftest import data_root
 
@@ -186,6 +186,20 @@ def test_toxicity_of_held_out_documents(spark):
     rows = jobs.toxicity(spark, folder).where("held_out").join(labels, "doc_id").collect()
     assert all(zlib.crc32(str(r.doc_id).encode()) % 5 == 0 for r in rows)
     assert np.mean([r.predicted == r.toxic for r in rows]) > 0.98
+    assert np.mean([r.predicted for r in rows if r.toxic]) > 0.9
+
+
+def test_toxicity_score_is_the_sum_over_terms_and_pairs():
+    texts = [b"", b"one word", b"One two three one", "vier fünf sechs".encode() * 50, b"unknown"]
+    terms = np.unique(term_hashes(texts[:4])[1])
+    rng = np.random.default_rng(2)
+    model = FactorizationMachine(terms, -0.3, rng.normal(0, 1, len(terms)), rng.normal(0, 0.5, (len(terms), 3)))
+    for text, score in zip(texts, model.score(texts)):
+        present = [i for i, t in enumerate(terms.tolist()) if t in set(term_hashes([text])[1].tolist())]
+        pairs = sum(model.factors[i] @ model.factors[j] for i in present for j in present if i < j)
+        logit = -0.3 + sum(model.weights[i] for i in present) + pairs
+        assert np.isclose(score, 1 / (1 + np.exp(-np.clip(logit, -30, 30))))
+        assert np.isclose(model.logit(term_hashes([text])[1]), logit)
 
 
 def test_toxicity_learns_a_combination(spark):
