@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forumlens.operators import activity, badges, comments, graph, models, positions, posts, quality, sketches, users
 from forumlens.operators.dedup import distinct_projection, distinct_table
-from forumlens.plans import profile
+from forumlens.plans import profile, timeline
 from forumlens.sources.dump import read_table
 
 AS_OF = posts.DEFAULT_AS_OF
@@ -50,6 +50,16 @@ def profile_history(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFr
     return profile.profile_history(dump_tables(spark, tables_dir), as_of)
 
 
+def profile_changes(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Every day on which a user's features changed."""
+    return timeline.profile_changes(dump_tables(spark, tables_dir), as_of)
+
+
+def comments_with_author_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each comment with its author's features as they stood the day before."""
+    return timeline.comments_with_author_profile(dump_tables(spark, tables_dir))
+
+
 def profile_preview(spark: SparkSession, tables_dir: str, n: int = 20, as_of=AS_OF) -> DataFrame:
     """The first ``n`` profile rows in a fixed order."""
     return profile.profile_preview(user_profile(spark, tables_dir, as_of), n)
