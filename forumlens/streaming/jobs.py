@@ -30,13 +30,9 @@ from pyspark.sql.streaming import StreamingQuery
 from forumlens.functions.columns import cutoff_timestamp, elapsed_months, exact_label_flag, month_start, ntz_literal
 from forumlens.operators.badges import FLAG_LABELS
 from forumlens.operators.comments import rate_over_active_months, rate_over_span
-from forumlens.operators.dedup import distinct_table
 from forumlens.operators.posts import DEFAULT_AS_OF, DEFAULT_DAYS
 from forumlens.operators.positions import rejection_reason, valid_position
 from forumlens.operators.users import USER_COLUMNS, newest_first_key
-from forumlens.plans.profile import PROFILE_COLUMNS, profile_users
-from forumlens.plans.publish import PROFILE_KEY
-from forumlens.operators.joins import enrich_many
 from forumlens.schemas import ALL_TABLES
 from forumlens.session import fresh_work_dir
 from forumlens.sources import storage
@@ -58,8 +54,9 @@ class StreamPaths:
         return f"{self.root.rstrip('/')}/tables/{name}"
 
 
-def _start(df: DataFrame, paths: StreamPaths, name: str, trigger: dict, foreach=None,
-           output_mode: str = "update", sink_path: str | None = None) -> StreamingQuery:
+def start_query(df: DataFrame, paths: StreamPaths, name: str, trigger: dict, foreach=None,
+                output_mode: str = "update", sink_path: str | None = None) -> StreamingQuery:
+    """Start a query with its own checkpoint, which hands micro-batches to ``foreach`` or appends to ``sink_path``."""
     writer = (df.writeStream.queryName(f"{name}_{abs(hash(paths.root)) % 10**8}")
               .option("checkpointLocation", paths.checkpoint(name)).outputMode(output_mode).trigger(**trigger))
     if foreach is not None:
@@ -67,7 +64,8 @@ def _start(df: DataFrame, paths: StreamPaths, name: str, trigger: dict, foreach=
     return writer.format("parquet").option("path", sink_path).start()
 
 
-def _wait(*queries: StreamingQuery) -> None:
+def run_to_end(*queries: StreamingQuery) -> None:
+    """Wait until queries have passed all available input."""
     for q in queries:
         q.awaitTermination()
 
@@ -81,7 +79,7 @@ def start_comment_rates(comments: DataFrame, paths: StreamPaths, trigger: dict =
     number of rows per user, however many comments the user writes.
     """
     monthly = (comments.dropDuplicates(["id"]).where(F.col("user_id").isNotNull())
-               .groupBy("user_id", month_start("creation_date").alias("comment_month"))
+               .groupBy("user_id", monthstart_query("creation_date").alias("comment_month"))
                .agg(F.count(F.lit(1)).alias("n"), F.min("creation_date").alias("first_ts"),
                     F.max("creation_date").alias("last_ts")))
     monthly_path = paths.table("comment_months")
@@ -103,14 +101,14 @@ def start_comment_rates(comments: DataFrame, paths: StreamPaths, trigger: dict =
         add_rates(rates, batch_id)
         batch.unpersist()
 
-    return _start(monthly, paths, "comment_rates", trigger, refresh)
+    return start_query(monthly, paths, "comment_rates", trigger, refresh)
 
 
 def comment_rates_stream(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the comment-rates stream over the available comments; the per-user rates table."""
     paths = paths or StreamPaths(fresh_work_dir(spark, "comment-rates-stream"))
-    _wait(start_comment_rates(stream_table(spark, tables_dir, "comments", max_files_per_trigger), paths))
+    run_to_end(start_comment_rates(stream_table(spark, tables_dir, "comments", max_files_per_trigger), paths))
     return read_upserted(spark, paths.table("comment_rates"), ["user_id"])
 
 
@@ -125,14 +123,14 @@ def start_post_counts(posts: DataFrame, paths: StreamPaths, as_of=DEFAULT_AS_OF,
               .agg(F.count(F.lit(1)).alias("TotalPostsCount"),
                    F.nullif(F.count_if(recent), F.lit(0)).cast("bigint").alias("PostsCountLast90Days"),
                    F.max(F.when(F.col("comment_count") >= 1, F.col("creation_date"))).alias("Last_creationDate")))
-    return _start(counts, paths, "post_counts", trigger, upserting(paths.table("post_counts"), ["owner_user_id"]))
+    return start_query(counts, paths, "post_counts", trigger, upserting(paths.table("post_counts"), ["owner_user_id"]))
 
 
 def post_counts_stream(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,
                        max_files_per_trigger: int | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Run the post-counts stream; the per-owner features table."""
     paths = paths or StreamPaths(fresh_work_dir(spark, "post-counts-stream"))
-    _wait(start_post_counts(stream_table(spark, tables_dir, "posts", max_files_per_trigger), paths, as_of))
+    run_to_end(start_post_counts(stream_table(spark, tables_dir, "posts", max_files_per_trigger), paths, as_of))
     return read_upserted(spark, paths.table("post_counts"), ["owner_user_id"])
 
 
@@ -142,14 +140,14 @@ def start_badge_flags(badges: DataFrame, paths: StreamPaths, trigger: dict = CAT
     """Per-holder Editor and Critic flags; ``max`` makes repeats harmless and keeps a 1 at 1."""
     flags = (badges.where(F.col("user_id").isNotNull()).groupBy("user_id")
              .agg(*[F.max(exact_label_flag("name", label)).alias(flag) for flag, label in FLAG_LABELS.items()]))
-    return _start(flags, paths, "badge_flags", trigger, upserting(paths.table("badge_flags"), ["user_id"]))
+    return start_query(flags, paths, "badge_flags", trigger, upserting(paths.table("badge_flags"), ["user_id"]))
 
 
 def badge_flags_stream(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the badge-flags stream; the per-holder flags table."""
     paths = paths or StreamPaths(fresh_work_dir(spark, "badge-flags-stream"))
-    _wait(start_badge_flags(stream_table(spark, tables_dir, "badges", max_files_per_trigger), paths))
+    run_to_end(start_badge_flags(stream_table(spark, tables_dir, "badges", max_files_per_trigger), paths))
     return read_upserted(spark, paths.table("badge_flags"), ["user_id"])
 
 
@@ -160,14 +158,14 @@ def start_users_latest(users: DataFrame, paths: StreamPaths, trigger: dict = CAT
     latest = (users.groupBy("id")
               .agg(F.min_by(F.struct(*[F.col(c) for c in USER_COLUMNS]), newest_first_key()).alias("row"))
               .select("row.*"))
-    return _start(latest, paths, "users_latest", trigger, upserting(paths.table("users_latest"), ["id"]))
+    return start_query(latest, paths, "users_latest", trigger, upserting(paths.table("users_latest"), ["id"]))
 
 
 def users_stream_latest(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the current-users stream; one row per user id."""
     paths = paths or StreamPaths(fresh_work_dir(spark, "users-latest-stream"))
-    _wait(start_users_latest(stream_table(spark, tables_dir, "users", max_files_per_trigger), paths))
+    run_to_end(start_users_latest(stream_table(spark, tables_dir, "users", max_files_per_trigger), paths))
     return read_upserted(spark, paths.table("users_latest"), ["id"]).select(*USER_COLUMNS)
 
 
@@ -175,7 +173,7 @@ def users_stream_latest(spark: SparkSession, tables_dir: str, paths: StreamPaths
 
 def start_comments_dedup(comments: DataFrame, paths: StreamPaths, trigger: dict = CATCH_UP) -> StreamingQuery:
     """Append each comment id once to the staged comments folder."""
-    return _start(comments.dropDuplicates(["id"]), paths, "comments_dedup", trigger, output_mode="append",
+    return start_query(comments.dropDuplicates(["id"]), paths, "comments_dedup", trigger, output_mode="append",
                   sink_path=paths.table("comments"))
 
 
@@ -183,16 +181,16 @@ def comments_stream_dedup(spark: SparkSession, tables_dir: str, paths: StreamPat
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the comment staging stream; the staged comments."""
     paths = paths or StreamPaths(fresh_work_dir(spark, "comments-dedup-stream"))
-    _wait(start_comments_dedup(stream_table(spark, tables_dir, "comments", max_files_per_trigger), paths))
+    run_to_end(start_comments_dedup(stream_table(spark, tables_dir, "comments", max_files_per_trigger), paths))
     return spark.read.schema(ALL_TABLES["comments"].schema).parquet(paths.table("comments"))
 
 
 def start_positions_clean(reports: DataFrame, paths: StreamPaths, trigger: dict = CATCH_UP) -> list[StreamingQuery]:
     """Two appends from one source: kept rows to the cleaned table, rejected rows (with the
     reason) to quarantine. Each has its own checkpoint and commit log."""
-    kept = _start(reports.where(valid_position()), paths, "positions_clean", trigger, output_mode="append",
+    kept = start_query(reports.where(valid_position()), paths, "positions_clean", trigger, output_mode="append",
                   sink_path=paths.table("position_reports_clean"))
-    rejected = _start(reports.where(~valid_position()).withColumn("reason", rejection_reason()), paths,
+    rejected = start_query(reports.where(~valid_position()).withColumn("reason", rejection_reason()), paths,
                       "positions_quarantine", trigger, output_mode="append",
                       sink_path=paths.table("position_reports_quarantine"))
     return [kept, rejected]
@@ -202,7 +200,7 @@ def positions_stream_clean(spark: SparkSession, tables_dir: str, paths: StreamPa
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the position cleaning stream; the cleaned reports table."""
     paths = paths or StreamPaths(fresh_work_dir(spark, "positions-clean-stream"))
-    _wait(*start_positions_clean(stream_table(spark, tables_dir, "position_reports", max_files_per_trigger), paths))
+    run_to_end(*start_positions_clean(stream_table(spark, tables_dir, "position_reports", max_files_per_trigger), paths))
     return spark.read.schema(ALL_TABLES["position_reports"].schema).parquet(paths.table("position_reports_clean"))
 
 
@@ -246,7 +244,7 @@ def start_positions_windowed(reports: DataFrame, paths: StreamPaths, trigger: di
         upsert(windows.drop("late_dropped"), paths.table("final_windows"))
         batch.unpersist()
 
-    return _start(counts, paths, "positions_windowed", trigger, apply)
+    return start_query(counts, paths, "positions_windowed", trigger, apply)
 
 
 def _arrivals(batch: DataFrame, batch_id: int, table: str) -> tuple[dt.datetime | None, dt.datetime | None]:
@@ -264,65 +262,5 @@ def positions_windowed_counts_stream(spark: SparkSession, tables_dir: str, paths
                                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the windowed counts stream; windows with at least one counted report."""
     paths = paths or StreamPaths(fresh_work_dir(spark, "positions-windowed-stream"))
-    _wait(start_positions_windowed(stream_table(spark, tables_dir, "position_reports", max_files_per_trigger), paths))
+    run_to_end(start_positions_windowed(stream_table(spark, tables_dir, "position_reports", max_files_per_trigger), paths))
     return read_upserted(spark, paths.table("route_windows"), ["route_id", "window_start"]).where(F.col("reports") > 0)
-
-
-# The whole profile.
-
-def start_users_append(users: DataFrame, paths: StreamPaths, trigger: dict = CATCH_UP) -> StreamingQuery:
-    """Append arriving user rows exactly once; repeats are removed when the profile is built."""
-    return _start(users, paths, "users_append", trigger, output_mode="append", sink_path=paths.table("users"))
-
-
-POST_COUNTS_SCHEMA = ("owner_user_id bigint, TotalPostsCount bigint, PostsCountLast90Days bigint, "
-                      "Last_creationDate timestamp_ntz")
-BADGE_FLAGS_SCHEMA = "user_id bigint, is_Editor int, is_critic int"
-COMMENT_RATES_SCHEMA = "user_id bigint, AverageComment_OverPeriod double, AverageValue_OverActiveMonths int"
-
-
-def _table_or_empty(spark: SparkSession, path: str, key: str, schema: str) -> DataFrame:
-    """A maintained table, or an empty one when its stream has not produced a row yet."""
-    if storage.committed_run(spark, path):
-        return read_upserted(spark, path, [key])
-    return spark.createDataFrame([], schema)
-
-
-def refresh_profile(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Upsert the profile rows that changed since the last refresh into the profile table.
-
-    The fresh profile joins the maintained feature tables onto the distinct users. A profile
-    key (Id, LastAccessDate, Reputation, Views) is changed when its rows differ between the
-    fresh profile and the table; all fresh rows of changed keys replace the table's rows of
-    those keys, and new keys are added. Unchanged rows are not rewritten by the comparison.
-    """
-    users = distinct_table(spark.read.schema(ALL_TABLES["users"].schema).parquet(paths.table("users")), "users")
-    posts = _table_or_empty(spark, paths.table("post_counts"), "owner_user_id", POST_COUNTS_SCHEMA).select(
-        "owner_user_id", "Last_creationDate", "TotalPostsCount", "PostsCountLast90Days")
-    flags = _table_or_empty(spark, paths.table("badge_flags"), "user_id", BADGE_FLAGS_SCHEMA)
-    rates = _table_or_empty(spark, paths.table("comment_rates"), "user_id", COMMENT_RATES_SCHEMA)
-    fresh = enrich_many(profile_users(users), [(posts, "owner_user_id"), (flags, "user_id"), (rates, "user_id")],
-                        "Id").select(*PROFILE_COLUMNS)
-    table = paths.table("user_profile")
-    if storage.committed_run(spark, table):
-        current = read_upserted(spark, table, PROFILE_KEY)
-        differing = fresh.subtract(current).unionByName(current.subtract(fresh))
-        keys = differing.select(*PROFILE_KEY).distinct()
-        changed = fresh.join(keys, [fresh[k].eqNullSafe(keys[k]) for k in PROFILE_KEY], "left_semi")
-        upsert(changed, table)
-    else:
-        upsert(fresh, table)
-    return read_upserted(spark, table, PROFILE_KEY)
-
-
-def user_profile_stream(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,
-                        max_files_per_trigger: int | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Run the four input streams, then refresh the profile table from the maintained features."""
-    paths = paths or StreamPaths(fresh_work_dir(spark, "profile-stream"))
-
-    def stream(name: str) -> DataFrame:
-        return stream_table(spark, tables_dir, name, max_files_per_trigger)
-
-    _wait(start_users_append(stream("users"), paths), start_post_counts(stream("posts"), paths, as_of),
-          start_badge_flags(stream("badges"), paths), start_comment_rates(stream("comments"), paths))
-    return refresh_profile(spark, paths)

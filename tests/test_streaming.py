@@ -7,13 +7,17 @@ arrive and a second run resumes from the same checkpoints.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from forumlens.plans import jobs, writing_jobs
+from forumlens.schemas import ALL_TABLES
 from forumlens.sources import storage
 from forumlens.sources.dump import read_table
 from forumlens.streaming import jobs as stream_jobs
+from forumlens.streaming import profile as profile_streams
 from forumlens.streaming.jobs import StreamPaths
 from forumlens.streaming.sources import compact, read_upserted, upsert
 
@@ -38,12 +42,13 @@ def _split(spark, source: str, target: str, name: str, parts: int, first: bool):
     ("positions_stream_clean", "clean_positions"),
     ("positions_windowed_counts_stream", None),
     ("user_profile_stream", "user_profile"),
+    ("profile_changes_stream", "profile_changes"),
 ])
 def test_stream_survives_restart_and_batching(spark, tmp_path, name, batch):
     source = str(data_root() / "odd")
     arriving = str(tmp_path / "arriving")
     paths = StreamPaths(str(tmp_path / "state"))
-    run = getattr(stream_jobs, name)
+    run = getattr(stream_jobs, name, None) or getattr(profile_streams, name)
     for t in TABLES:
         _split(spark, source, arriving, t, parts=4, first=True)
     run(spark, arriving, paths=paths, max_files_per_trigger=1)
@@ -65,10 +70,10 @@ def test_profile_stream_users_arriving_after_their_activity(spark, tmp_path):
         _split(spark, source, arriving, t, parts=2, first=True)
         _split(spark, source, arriving, t, parts=2, first=False)
     spark.read.parquet(f"{source}/users.parquet").limit(0).write.parquet(f"{arriving}/users.parquet")
-    stream_jobs.user_profile_stream(spark, arriving, paths=paths)
+    profile_streams.user_profile_stream(spark, arriving, paths=paths)
     _split(spark, source, arriving, "users", parts=2, first=True)
     _split(spark, source, arriving, "users", parts=2, first=False)
-    resumed = stream_jobs.user_profile_stream(spark, arriving, paths=paths)
+    resumed = profile_streams.user_profile_stream(spark, arriving, paths=paths)
     expected = jobs.user_profile(spark, source)
     assert_same_rows(resumed, expected.columns, spark_rows(expected))
 
@@ -104,3 +109,27 @@ def test_each_window_is_emitted_once_when_no_report_can_count_any_more(spark, tm
     closed = windows.where(F.col("window_start") + F.expr("INTERVAL 15 MINUTES") < F.lit(str(end)).cast("timestamp_ntz"))
     assert_same_rows(emitted, emitted.columns, spark_rows(closed.select(*emitted.columns)))
     assert 0 < emitted.count() <= windows.count()
+
+
+def test_recent_posts_expire_while_nothing_arrives(spark, tmp_path):
+    """Time moves on without new rows: the 90-day count falls, then is null, and each change has its day."""
+    folder, paths = str(tmp_path), StreamPaths(f"{tmp_path}/state")
+    def write(name, *rows):
+        schema = ALL_TABLES[name].schema
+        full = [tuple(row.get(f.name) for f in schema.fields) for row in rows]
+        spark.createDataFrame(full, schema).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+    at = dt.datetime
+    write("users", {"id": 1, "creation_date": at(2021, 1, 1)})
+    write("posts", *({"id": i, "owner_user_id": 1, "creation_date": at(2021, 1, i + 1, 23, 59)} for i in (1, 2, 9)))
+    write("comments")
+    write("badges")
+    profile_streams.profile_changes_stream(spark, folder, paths, as_of="2021-01-10")
+    count = lambda day: profile_streams.read_profile(spark, paths, day).first().PostsCountLast90Days
+    assert [count(d) for d in ("2021-01-10", "2021-04-02", "2021-04-03", "2021-04-04", "2021-04-10", "2021-04-11")] == [3, 3, 2, 1, 1, None]
+    changes = profile_streams.read_profile_changes(spark, paths, "2021-12-31").orderBy("day").collect()
+    assert [(str(r.day), r.PostsCountLast90Days) for r in changes] == [
+        ("2021-01-01", None), ("2021-01-02", 1), ("2021-01-03", 2), ("2021-01-10", 3), ("2021-04-03", 2), ("2021-04-04", 1), ("2021-04-11", None)]
+    write("users", {"id": 2, "creation_date": at(2021, 2, 1)})
+    profile_streams.profile_changes_stream(spark, folder, paths, as_of="2021-01-10")
+    newest = max(name for name, _ in storage.run_folders(spark, paths.table("user_profile")))
+    assert [r.Id for r in spark.read.parquet(f"{paths.table('user_profile')}/{newest}").collect()] == [2], "untouched users are not written again"
