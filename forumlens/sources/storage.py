@@ -77,7 +77,7 @@ def write_table(df: DataFrame, table_path: str, mode: str = "error",
     version that readers switch to; ``ignore`` keeps the existing version and writes nothing.
     Returns the folder written, or None when nothing was written.
     """
-    existing = committed_run(df.sparkSession, table_path)
+    existing = mode != "overwrite" and committed_run(df.sparkSession, table_path)
     if existing and mode == "error":
         raise TableExistsError(f"{table_path} already holds a committed table")
     if existing and mode == "ignore":

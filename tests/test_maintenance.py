@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from forumlens.operators.users import user_versions_history
 from forumlens.plans import jobs, maintenance, staging, writing_jobs
-from forumlens.plans.profile import FEATURE_NAMES, user_profile
-from forumlens.schemas import DUMP_TABLES, USERS
+from forumlens.plans.profile import FEATURE_NAMES, DumpTables, user_profile
+from forumlens.plans.publish import conform, export_rows
+from forumlens.schemas import DUMP_TABLES, PROFILE_EXPORT, USERS
 from forumlens.session import table_path
 from forumlens.sources import storage
 from forumlens.sources.dump import read_table
+from forumlens.sources.jdbc import scan_jdbc
 
 from conftest import data_root
+from databases import embedded_database
 
 
 def _rows(df):
@@ -52,6 +55,53 @@ def test_next_dump_replaces_tables_and_profile_once(spark, tmp_path, stored_tabl
     assert storage.run_folders(spark, profile_path) == versions
 
 
+def test_only_touched_users_get_a_new_profile(spark, tmp_path, stored_tables):
+    """A mark in the stored profile of every user survives where nothing changed, also when the date moves on."""
+    tables_dir, stage_dir, profile_path = stored_tables
+    one, two = str(tmp_path / "one"), str(tmp_path / "two")
+    for name in DUMP_TABLES:
+        read_table(spark, tables_dir, name).where("id % 50 <> 7").write.parquet(table_path(one, name))
+        read_table(spark, tables_dir, name).where("id % 50 not in (7, 8)").write.parquet(table_path(two, name))
+    maintenance.load_next_dump(spark, one, stage_dir, profile_path, "2021-03-31")
+    before = jobs.user_profile(spark, one, "2021-03-31")
+    assert _rows(storage.read_table(spark, profile_path)) == _rows(before)
+    storage.write_table(before.withColumn("_Location", F.lit("mark")), profile_path, mode="overwrite")
+    maintenance.load_next_dump(spark, two, stage_dir, profile_path, "2021-06-30")
+    now = storage.read_table(spark, profile_path)
+    expected = jobs.user_profile(spark, two, "2021-06-30")
+    marked = now.where("_Location = 'mark'").select("Id").distinct()
+    assert 0 < marked.count() < now.select("Id").distinct().count()
+    assert _rows(now.drop("_Location")) == _rows(expected.drop("_Location"))
+    assert _rows(now.join(marked, "Id", "left_anti")) == _rows(expected.join(marked, "Id", "left_anti"))
+
+
+@pytest.mark.parametrize("stops_at", [None, "write_table", "stage_table", "bring_in_line"])
+def test_upkeep_is_completed_by_the_next_run(spark, tmp_path, stored_tables, monkeypatch, stops_at):
+    tables_dir, stage_dir, profile_path = stored_tables
+    later, target = str(tmp_path / "later"), embedded_database()
+    for name in DUMP_TABLES:
+        read_table(spark, tables_dir, name).where("id % 3 <> 0").write.parquet(table_path(later, name))
+    erased = spark.createDataFrame([(1,), (4,)], "id long")
+    run = lambda: maintenance.upkeep_job(spark, later, stage_dir, profile_path, target, erased)
+    if stops_at:
+        def stop(*args, **kwargs):
+            raise InterruptedError
+        with monkeypatch.context() as patch:
+            patch.setattr({"write_table": storage, "stage_table": staging, "bring_in_line": maintenance}[stops_at], stops_at, stop)
+            with pytest.raises(InterruptedError):
+                run()
+    run()
+    read = lambda name: read_table(spark, later, name)
+    expected = _rows(export_rows(user_profile(DumpTables(
+        read("users").where("id not in (1, 4)"), read("posts").where("owner_user_id not in (1, 4)"),
+        read("comments").where("user_id not in (1, 4)"), read("badges").where("user_id not in (1, 4)")))))
+    published = lambda: _rows(conform(scan_jdbc(spark, target), PROFILE_EXPORT))
+    assert published() == expected == _rows(export_rows(storage.read_table(spark, profile_path)))
+    assert staging.read_staged(spark, stage_dir, "posts").where("owner_user_id in (1, 4)").isEmpty()
+    assert staging.read_staged(spark, stage_dir, "posts").count() == read("posts").distinct().count()
+    assert run().isEmpty() and published() == expected
+
+
 def test_erased_users_leave_no_trace_and_others_stay(spark, stored_tables):
     _, stage_dir, profile_path = stored_tables
     before = maintenance.staged_tables(spark, stage_dir)
