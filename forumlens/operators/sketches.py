@@ -58,3 +58,26 @@ def approx_heavy_commenters(comments: DataFrame, share: float = 0.01, tracked: i
              .agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(user_id, {most}, {max(tracked, most)})").alias("top")))
     return (found.select("n", F.inline("top")).where(F.col("count") >= F.lit(share) * F.col("n"))
             .select(F.col("item").alias("user_id"), F.col("count").alias("est_comments")))
+
+
+def monthly_commenters(comments: DataFrame, lg_k: int = 14) -> DataFrame:
+    """One small summary (a theta sketch) of the distinct commenters of each calendar month.
+
+    Up to 2**``lg_k`` commenters are kept exactly. Summaries can be stored, and merged or compared later.
+    """
+    dated = comments.where("user_id is not null and creation_date is not null")
+    return dated.groupBy(month_start("creation_date").alias("month")).agg(F.theta_sketch_agg("user_id", lg_k).alias("commenters"))
+
+
+def returning_commenters(summaries: DataFrame) -> DataFrame:
+    """Estimated users who commented in both months, for every pair of months in :func:`monthly_commenters`.
+
+    The error is a small part (about 2**(-lg_k / 2)) of the users who commented in either month, and none while
+    these fit into a summary.
+    """
+    last = summaries.agg(F.max("month")).first()[0]
+    following = F.sequence(F.add_months("month", 1), F.lit(last), F.expr("interval 1 month"))
+    pairs = summaries.where(F.col("month") < F.lit(last)).select("month", F.col("commenters").alias("earlier"), F.explode(following).alias("later_month"))
+    both = pairs.join(summaries.select(F.col("month").alias("later_month"), "commenters"), "later_month")
+    shared = F.theta_sketch_estimate(F.theta_intersection("earlier", "commenters"))
+    return both.select("month", "later_month", shared.cast("bigint").alias("active_in_both"))

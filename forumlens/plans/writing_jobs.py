@@ -7,15 +7,18 @@ Each function returns what the job reports or wrote, as a DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlens.operators import positions, quality
+from forumlens.operators import positions, quality, sketches
 from forumlens.operators.dedup import distinct_table
 from forumlens.plans import maintenance, profile, staging
 from forumlens.plans.jobs import AS_OF
 from forumlens.schemas import POSITION_REPORTS, USERS
-from forumlens.session import fresh_work_dir
+from forumlens.session import fresh_work_dir, stored
 from forumlens.sources import storage
+from forumlens.sources.area_store import Area, read_area, write_area_store
 from forumlens.sources.dump import read_table
 from forumlens.sources.files import scan_csv, scan_delimited, sink_csv
 from forumlens.sources.jdbc import JdbcTarget, sink_jdbc
@@ -115,6 +118,22 @@ def position_feed_job(spark: SparkSession, feed_path: str, target: JdbcTarget) -
     sink_jdbc(positions.clean_positions(scan_delimited(spark, feed_path, POSITION_REPORTS)), target, mode="append")
 
 
+#: The part of the city and the two weeks that the area report covers unless told otherwise.
+CENTRE = Area((51.0, 51.1), (7.0, 7.1), dt.datetime(2021, 6, 1), dt.datetime(2021, 6, 15))
+
+
+def positions_area_store(spark: SparkSession, tables_dir: str, area: Area = CENTRE) -> DataFrame:
+    """The cleaned reports written to a fresh area store; one area read from it."""
+    path = fresh_work_dir(spark, "area-store")
+    write_area_store(positions.clean_positions(read_table(spark, tables_dir, "position_reports")), path)
+    return read_area(spark, path, area)
+
+
+def returning_commenters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly commenter summaries stored; the users active in both of any two months, from the summaries alone."""
+    return sketches.returning_commenters(stored(sketches.monthly_commenters(read_table(spark, tables_dir, "comments")), "monthly-commenters"))
+
+
 def _validate(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     work = fresh_work_dir(spark, f"validate-{table}")
     return validate_to_quarantine(spark, tables_dir, table, f"{work}/quarantine", f"{work}/passed")
