@@ -26,9 +26,11 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption dl dt dd ul ol li table tbody thead tr td th".split())
 FURNITURE_TAGS = set("head script style noscript template nav footer aside form button select textarea iframe svg canvas "
                      "dialog menu object audio video".split())
+#: A class or id with one of these parts, unless it begins by saying what the page has or lacks, as in no-sidebar.
 FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banners?|cookies?|consent|notices?|nav\w*|menus?|sidebars?|"
+    r"(?:^|\s)(?!(?:no|not|has|with|without|is|hide|show)[_-])(?:[^\s_-]+[_-]+)*(?:ads?|advert\w*|sponsor\w*|promo\w*|banners?|cookies?|consent|notices?|nav\w*|menus?|sidebars?|"
     r"breadcrumbs?|footers?|comments?|share|social|related|newsletter|popup|modal)(?:$|[\s_-])", re.IGNORECASE)
+COMMENT_NAMES = {"comment", "comments", "reply", "replies"}
 FURNITURE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog"}
 
 MODEL = StructType([
@@ -36,36 +38,41 @@ MODEL = StructType([
     StructField("subtrees", ArrayType(LongType())),
     StructField("main", LongType()),
 ])
-#: Blocks of so many characters count as main text; shorter ones may be counters, dates and other small print.
-MAIN_CHARS = 40
+#: The longest blocks that make up this share of a page are its main text; the rest may be counters, dates and other small print.
+MAIN_SHARE = 0.8
 
 
 def main_text_hash(blocks: list[str]) -> int:
-    """Equal for copies of a text whose pages differ in small print only.
-
-    Where all blocks are short, those of at least half the longest one's length count.
-    """
-    least = min(MAIN_CHARS, max(map(len, blocks), default=0) / 2)
+    """Equal for copies of a text whose pages differ in small print only."""
+    left, least = MAIN_SHARE * sum(map(len, blocks)), 0
+    for size in sorted(map(len, blocks), reverse=True):
+        if left <= 0:
+            break
+        left, least = left - size, size
     return xxhash.xxh64_intdigest("\0".join(b for b in blocks if len(b) >= least)) - (1 << 63)
 
 
 class Element:
     """An open element: what its subtree holds so far and the blocks of text that began in it."""
 
-    def __init__(self, tag: str, dropped: bool, article: bool, counted: bool):
-        self.tag, self.dropped, self.article, self.counted = tag, dropped, article, counted
+    def __init__(self, tag: str, dropped: bool, named: bool, place: int, counted: bool):
+        self.tag, self.dropped, self.named, self.place, self.counted = tag, dropped, named, place, counted
         self.content, self.first_block = [tag], 0
 
 
+#: Where a block stands: outside all articles, in one inside an element whose name speaks against it, or in another one.
+OUTSIDE, DOUBTFUL, ARTICLE = range(3)
+
+
 class PageParser(HTMLParser):
     """Collects a page's blocks of text and the hashes of the subtrees around each."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", False, False, False)]
+        self.open = [Element("", False, False, OUTSIDE, False)]
         self.text: list[str] = []
-        #: Text, hashes of the subtrees around it, whether it belongs to an article.
-        self.blocks: list[tuple[str, list[int], bool]] = []
+        #: Text, hashes of the subtrees around it, where it stands.
+        self.blocks: list[tuple[str, list[int], int]] = []
         self.subtrees: set[int] = set()
 
     def _end_block(self) -> None:
@@ -74,8 +81,8 @@ class PageParser(HTMLParser):
             self.text = []
             if text:
                 top.content.append(text)
-                if not top.dropped:
-                    self.blocks.append((text, [], top.article))
+                if not top.dropped and not top.named:
+                    self.blocks.append((text, [], top.place))
 
     def _close(self) -> None:
         """Close the innermost element: hash its subtree and mark the blocks inside with it."""
@@ -101,11 +108,16 @@ class PageParser(HTMLParser):
             return
         around = self.open[-1]
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id"))
-        furniture = (tag in FURNITURE_TAGS or tag == "header" and not around.article or bool(names and FURNITURE_NAMES.search(names))
-                     or any(name in ("hidden", "role") and (name == "hidden" or value in FURNITURE_ROLES) for name, value in attrs))
-        article = around.article or tag in ("article", "main") and not around.dropped
-        element = Element(tag, around.dropped or furniture and tag not in ("html", "body", "article", "main"), article,
-                          tag not in ("html", "head", "body", "article", "main") and not (around.article and tag in PROSE))
+        marks = tag in ("article", "main")
+        furniture = (tag in FURNITURE_TAGS or tag == "header" and not around.place or marks and not COMMENT_NAMES.isdisjoint(names.lower().split())
+                     or not marks and any(name == "hidden" or name == "role" and value in FURNITURE_ROLES for name, value in attrs))
+        named, place = around.named or bool(names and FURNITURE_NAMES.search(names)), around.place
+        if tag in ("html", "body") or marks:
+            named = around.named and (place > OUTSIDE or not marks)
+        if marks and place == OUTSIDE:
+            place = DOUBTFUL if around.named else ARTICLE
+        element = Element(tag, around.dropped or furniture and tag not in ("html", "body"), named, place,
+                          tag not in ("html", "head", "body", "article", "main") and not (around.place and tag in PROSE))
         element.first_block = len(self.blocks)
         self.open.append(element)
 
@@ -123,13 +135,17 @@ class PageParser(HTMLParser):
         self.text.append(data)
 
     def finish(self) -> dict:
-        """The blocks of the article if the page marks one, else all; every counted subtree; a hash of the main text."""
+        """The blocks of the article if the page marks one, else all; every counted subtree; a hash of the main text.
+
+        An article that stands in an element named like a site part counts if the page has none elsewhere, and less text outside.
+        """
         self.close()
         while len(self.open) > 1:
             self._close()
         self._end_block()
-        article = any(block[2] for block in self.blocks)
-        blocks = [{"text": t, "inside": inside} for t, inside, a in self.blocks if a or not article]
+        chars = [sum(len(text) for text, _, place in self.blocks if place == at) for at in (OUTSIDE, DOUBTFUL, ARTICLE)]
+        chosen = ARTICLE if chars[ARTICLE] else DOUBTFUL if chars[DOUBTFUL] > chars[OUTSIDE] else OUTSIDE
+        blocks = [{"text": text, "inside": inside} for text, inside, place in self.blocks if place == chosen]
         return {"blocks": blocks, "subtrees": list(self.subtrees), "main": main_text_hash([b["text"] for b in blocks])}
 
 

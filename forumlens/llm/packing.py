@@ -47,6 +47,8 @@ class WordTokenizer:
     def __init__(self, spec: str, keep: int = 500_000):
         self.tokenizer, self.keep = Tokenizer.from_str(spec), keep
         self.model, self.known = self.tokenizer.model, {}
+        #: Tokens of their own, such as the end of a text. They keep their case, unlike words.
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def _encode_word(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
@@ -69,7 +71,10 @@ class WordTokenizer:
 
     def encode(self, text: bytes) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        words = text.lower().split()
+        lowered = text.lower()
+        if any(token in lowered for token in self.special):
+            return array("I", self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids).tobytes()
+        words = lowered.split()
         ids = list(map(self.known.get, words))
         if None in ids:
             ids = [self._word(word) if known is None else known for word, known in zip(words, ids)]
@@ -148,13 +153,14 @@ class Packer:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, max_tokens: int = 4096, max_segments: int = 256,
-                   max_loss: int | None = None, end_id: int = 2, window: int = 256) -> DataFrame:
+                   max_loss: int | None = None, end_id: int = 2, window: int = 640) -> DataFrame:
     """Cut and place every token of every document: one row per piece.
 
     ``docs`` has doc_id, text and optionally ``prompt``, a text put before it whose tokens bear no loss.
     Each document ends with ``end_id``; null and empty texts are that token alone. Returns the piece's
     ids (little-endian unsigned 32-bit), its start in the document and its place in the sequence.
-    Rows with the same doc_id are packed as documents of their own. Read ``docs`` from stored files:
+    Up to ``window`` documents of a task wait for a place, and at least half as many until its input ends: more than
+    ``max_segments``, or that limit could never bind. Rows with the same doc_id are packed as documents of their own. Read ``docs`` from stored files:
     sequences are numbered within the task that reads them, so a repeated task must see the same rows.
     """
     spark = docs.sparkSession

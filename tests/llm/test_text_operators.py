@@ -60,6 +60,27 @@ def test_quality_keeps_clean_documents(spark):
     assert clean.where("not kept").count() <= 0.005 * clean.count()
 
 
+def test_special_tokens_keep_their_case(spark):
+    tokenizer = Tokenizer.from_file(jobs.tokenizer_file())
+    texts = ["<|ENDOFTEXT|>", "a <|endoftext|> B", "x<|EndOfText|>y Z<|startoftext|>", "<|STARTOFTEXT|> <|endoftext|>", "< | endoftext | >"]
+    rows = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), jobs.tokenizer_file()).collect()
+    for i, text in enumerate(texts):
+        ids = b"".join(r.ids for r in sorted(rows, key=lambda r: r.start) if r.doc_id == i)
+        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+
+
+def test_segment_and_loss_limits_bind(spark):
+    """Short documents fill the segments of a sequence before its tokens; prompts leave room for few trained tokens."""
+    short = spark.createDataFrame([(i, "a") for i in range(2_000)], "doc_id long, text string").coalesce(1)
+    segments = Counter(r.sequence_id for r in pack_documents(short, jobs.tokenizer_file()).collect())
+    assert max(segments.values()) == 256
+    asked = spark.createDataFrame([(i, "why " * 50, "so " * 49) for i in range(400)], "doc_id long, prompt string, text string").coalesce(1)
+    loss = Counter()
+    for r in pack_documents(asked, jobs.tokenizer_file(), max_loss=1_000).collect():
+        loss[r.sequence_id] += r.n_loss
+    assert max(loss.values()) == 1_000 and sum(loss.values()) == 400 * 50
+
+
 def test_packing_places_every_token_once(docs, texts):
     tokenizer = Tokenizer.from_file(jobs.tokenizer_file())
     rows = pack_documents(docs, jobs.tokenizer_file(), max_segments=20).collect()

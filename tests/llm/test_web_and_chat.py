@@ -7,6 +7,8 @@ import hashlib
 import re
 from html import unescape as decode
 
+import pytest
+
 from forumlens.llm.chat import escape, format_conversations, read_conversations, unescape
 from forumlens.llm.html import extract_main_text
 from forumlens.llm.warc import read_captures, write_archives
@@ -134,3 +136,15 @@ def test_attachments_become_placeholders(spark):
     assert row.formatted == "<|turn|>user<|says|>Look: <|image:0|><|audio:1|> <\\|image:0|><|end|>"
     assert [(a.placeholder, a.uri, a.tokens) for a in row.attachments] == [("<|image:0|>", "s3://image", 3), ("<|audio:1|>", "s3://audio", 50)]
     assert row.expanded_tokens == 53 and row.loss_spans == []
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="content no-sidebar"><article>{0}</article></div>', '<div class="has-banner"><div><article>{0}</article></div></div>',
+    '<div class="page sidebar-right"><main>{0}</main></div><div>Imprint</div>', '<article>{0}</article><article class="comment">I agree</article>',
+    '<article>{0}</article><div id="comments"><article>I agree</article></div>', '<article>{0}<article class="reply odd">I agree</article></article>',
+    '<div class="without_ads">{0}</div><div class="site-footer">Imprint</div>', '<div>{0}</div><div class="comments"><article>Yes</article></div>'])
+def test_names_never_drop_the_main_article(spark, page):
+    """Made-up pages whose wrappers are named after site parts, and reader comments marked as articles."""
+    text = "<h1>Flood</h1><p>The river rose by two metres.</p>"
+    pages = spark.createDataFrame([(1, "http://x.org", f"<html><body>{page.format(text)}</body></html>")], "page_id bigint, url string, html string")
+    assert extract_main_text(pages).first().text == "Flood\nThe river rose by two metres."
