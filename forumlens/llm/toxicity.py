@@ -186,18 +186,16 @@ def train_toxicity(labelled: DataFrame, max_rows: int = 8_000, max_bytes: int =
                    penalty: float = 1e-4, folds: int = 4) -> FactorizationMachine:
     """Fit on ``text`` and ``toxic`` (0 or 1); rows with a null in either are left out.
 
-    A sample of about ``max_rows`` rows and ``max_bytes`` of text, chosen by a hash of ``doc_id`` (if given) and text, is
-    reduced to distinct term hashes. A text longer than a hundredth of ``max_bytes`` is not learned from. All terms enter the model.
+    A sample of about ``max_rows`` rows, chosen by a hash of ``doc_id`` (if given) and text, is reduced to distinct term hashes,
+    of about ``max_bytes`` at most. A text longer than a hundredth of that is not learned from. All terms enter the model.
 
     One Spark task fits the model on the whole sample. Others fit it without one of ``folds`` parts each and score that
     part; from these scores of unseen texts follow the scale and offset of the model's own.
     """
-    size = F.octet_length("text")
-    labelled = labelled.where("text is not null and toxic is not null").where(size <= max_bytes // 100)
-    rows, total = labelled.agg(F.count(F.lit(1)), F.sum(size)).first()
-    share = min(max_rows / max(rows, 1), max_bytes / max(total or 0, 1))
-    if share < 1:
-        labelled = labelled.where(in_sample(labelled, share))
+    labelled = labelled.where("text is not null and toxic is not null").where(F.octet_length("text") <= max_bytes // 100)
+    rows = labelled.count()
+    if rows > max_rows:
+        labelled = labelled.where(in_sample(labelled, max_rows / rows))
 
     def reduce_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -225,7 +223,11 @@ def train_toxicity(labelled: DataFrame, max_rows: int = 8_000, max_bytes: int =
         return pa.table([[v] for v in values], schema=FITTED)
 
     sample = labelled.select(F.col("toxic").cast("int"), F.col("text").cast("binary")).mapInArrow(reduce_texts, "toxic int, terms binary")
-    runs = stored(sample, "toxicity-sample").select("*", F.explode(F.sequence(F.lit(-1), F.lit(folds - 1))).alias("run"))
+    sample = stored(sample, "toxicity-sample")
+    size = sample.agg(F.sum(F.octet_length("terms"))).first()[0] or 0
+    if size > max_bytes:
+        sample = sample.where(F.rand(1) < max_bytes / size)
+    runs = sample.select("*", F.explode(F.sequence(F.lit(-1), F.lit(folds - 1))).alias("run"))
     fitted = runs.groupBy("run").applyInArrow(fit, from_arrow_schema(FITTED)).collect()
     if not fitted:
         return FactorizationMachine(np.zeros(0, np.uint32), -5.0, np.zeros(0), np.zeros((0, rank)))
