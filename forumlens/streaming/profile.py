@@ -25,9 +25,9 @@ from forumlens.functions.columns import as_date, elapsed_months, ntz_literal
 from forumlens.operators.badges import FLAG_LABELS
 from forumlens.operators.comments import rate_over_active_months, rate_over_span
 from forumlens.operators.posts import DEFAULT_AS_OF, DEFAULT_DAYS
-from forumlens.plans.profile import PROFILE_COLUMNS, profile_users
+from forumlens.plans.profile import PROFILE_COLUMNS
 from forumlens.plans.timeline import activity_events, feature_changes
-from forumlens.schemas import FEATURE_COLUMNS, USER_PROFILE, USER_PROFILE_COLUMNS
+from forumlens.schemas import USER_PROFILE, USER_PROFILE_COLUMNS
 from forumlens.session import fresh_work_dir
 from forumlens.streaming.jobs import CATCH_UP, StreamPaths, run_to_end, start_query
 from forumlens.streaming.sources import read_upserted, stream_table, upserting
