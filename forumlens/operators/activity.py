@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.functions.columns import hours_between, month_start, whole_calendar_months
+from forumlens.operators.medians import median_of_ranges, value_ranges
 
 _MONTHLY = ["new_users", "questions", "answers", "comments", "active_users"]
 
@@ -160,7 +161,8 @@ def answer_latency_by_tag(posts: DataFrame) -> DataFrame:
     """Per tag: questions, the share without an answer, and the median hours to the first answer.
 
     Questions and answers meet once, as one row per question, before they are spread over their tags.
-    Questions where either time is missing count everywhere but in the median.
+    Questions where either time is missing count everywhere but in the median. Questions of a tag with
+    the same hours are counted together, and all three figures come from those counts.
     """
     is_answer = (F.col("post_type_id") == 2) & F.col("parent_id").isNotNull()
     first = (posts.where(is_answer).groupBy(F.col("parent_id").alias("question_id"))
@@ -168,7 +170,9 @@ def answer_latency_by_tag(posts: DataFrame) -> DataFrame:
     tags = F.array_distinct(F.regexp_extract_all("tags", F.lit("<([^<>]+)>"), 1))
     asked = posts.where("post_type_id = 1").select(F.col("id").alias("question_id"), "creation_date", tags.alias("tags"))
     hours = F.timestamp_diff("MICROSECOND", F.col("creation_date"), F.col("answered")) / F.lit(3_600_000_000.0)
-    return (asked.join(first, "question_id", "left").select(F.explode("tags").alias("tag"), "has_answer", hours.alias("hours"))
-            .groupBy("tag").agg(F.count(F.lit(1)).alias("questions"),
-                                (F.count_if(F.col("has_answer").isNull()) / F.count(F.lit(1))).alias("unanswered_share"),
-                                F.median("hours").alias("median_hours")))
+    counts = (asked.join(first, "question_id", "left").select(F.explode("tags").alias("tag"), "has_answer", hours.alias("hours"))
+              .groupBy("tag", "hours").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("has_answer").isNull()).alias("unanswered")))
+    ranges = value_ranges(counts, "tag", "hours")
+    shares = ranges.groupBy("tag").agg(F.sum("n").alias("questions"), (F.sum("unanswered") / F.sum("n")).alias("unanswered_share"))
+    return (shares.join(median_of_ranges(ranges, "tag", "hours", "n"), "tag", "left")
+            .select("tag", "questions", "unanswered_share", F.col("median").alias("median_hours")))

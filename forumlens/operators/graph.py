@@ -1,7 +1,7 @@
 """The comment graph: who commented on whose posts. Communities and influence ranking.
 
 Both algorithms iterate DataFrame joins and aggregations until they converge. Each round's
-result is checkpointed to the shared ``spark.checkpoint.dir`` so the plan stays one round deep
+result is written to the shared ``spark.checkpoint.dir`` so the plan stays one round deep
 and a lost executor recomputes at most one round. The driver only receives one number per
 round (how many labels changed, or the largest score change).
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlens.session import checkpoint_root, stored
+from forumlens.session import stored
 
 
 def interaction_edges(users: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:
@@ -83,23 +83,21 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     where ``dangling`` is the total score of nodes without outgoing edges. Power iteration
     stops when no score changes by more than ``tolerance`` of itself in a round; the remaining
     error is then a small multiple of that (the iteration contracts by ``damping`` each round).
-    Each round is one join-and-sum, one checkpoint, and one aggregation that yields both the
+    Each round is one join-and-sum, written once, and one aggregation that yields both the
     largest change and the next round's dangling total.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src``, ``dst`` and ``weight``.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
     out = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     nodes = (nodes.select("node").distinct()
              .join(out.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-             .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint())
+             .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
+    nodes = stored(nodes, "rank-nodes")
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("score"))
-    links = (edges.join(out, "src")
-             .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("share")).checkpoint())
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("score")).checkpoint()
+    links = stored(edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("share")), "rank-links")
+    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("score"))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
     while True:
         flow = (links.join(ranks.select(F.col("node").alias("src"), "score"), "src")
@@ -107,8 +105,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
         base = (1.0 - damping) / n + damping * dangling / n
         updated = (ranks.select("node", "has_out", F.col("score").alias("old")).join(flow, "node", "left")
                    .select("node", "has_out", "old",
-                           (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"))
-                   .checkpoint())
+                           (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score")))
+        updated = stored(updated, "ranks")
         stats = updated.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score")).alias("change"),
                             F.sum(F.when(~F.col("has_out"), F.col("score"))).alias("dangling")).first()
         ranks = updated.drop("old")
