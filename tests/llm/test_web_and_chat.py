@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
+import tracemalloc
 from html import unescape as decode
+from pathlib import Path
 
 import pytest
 
 from forumlens.llm.chat import escape, format_conversations, read_conversations, unescape
 from forumlens.llm.html import extract_main_text
-from forumlens.llm.warc import read_captures, write_archives
+from forumlens.llm.warc import parse_records, read_captures, write_archives
 
 from conftest import data_root
 
@@ -48,6 +51,46 @@ def test_archives_of_repeated_rows_and_no_rows(spark, scratch):
     assert read_captures(spark, f"{scratch}/none").count() == 0
 
 
+def _record(kind: str, number: int, block: bytes, *headers: str, length: int | None = None) -> bytes:
+    lines = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:{number}>", *headers, f"Content-Length: {len(block) if length is None else length}"]
+    return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+HTTP = "Content-Type: application/http;msgtype=response"
+
+
+def test_archives_of_other_writers(spark, scratch):
+    """Made-up archives, some damaged on purpose: no metadata, requests named by responses, and broken records."""
+    page = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>WARC/1.0</p>"
+    plain = (_record("warcinfo", 1, b"software: x\r\n") + _record("response", 2, page, HTTP) + _record("request", 3, b"GET / HTTP/1.1\r\n\r\n")
+             + _record("response", 4, page, HTTP, "WARC-Concurrent-To: <urn:3>") + _record("revisit", 5, b"", HTTP, "WARC-Refers-To: <urn:4>")
+             + _record("response", 6, page, HTTP, "WARC-Payload-Digest: sha1:WRONG") + _record("response", 7, b"not http", HTTP)
+             + _record("response", 8, page, HTTP, "WARC-Payload-Digest: sha256:abc") + _record("response", 9, page, HTTP, length=10**6))
+    packed = b"".join(gzip.compress(_record("response", n, page + b"%d" % n, HTTP)) for n in (20, 21))
+    folder = Path(scratch) / "archives"
+    folder.mkdir()
+    (folder / "a.warc").write_bytes(plain)
+    (folder / "b.warc.gz").write_bytes(packed[:-30])
+    (folder / "c.warc").write_bytes(_record("response", 30, page, HTTP).replace(b"Content-Length: ", b"Content-Length: x") + _record("response", 31, page, HTTP))
+    (folder / "empty.warc").write_bytes(b"")
+    found = {int(r.response.record_id[5:-1]): r for r in read_captures(spark, str(folder)).collect()}
+    whole = {n: r.response.payload for n, r in found.items() if r.response.error is None}
+    assert whole == {2: b"<p>WARC/1.0</p>", 4: b"<p>WARC/1.0</p>", 5: None, 8: b"<p>WARC/1.0</p>", 20: b"<p>WARC/1.0</p>20", 31: b"<p>WARC/1.0</p>"}
+    assert {n for n, r in found.items() if r.response.error} == {6, 7, 9, 21, 30}
+    assert len(found[4].requests) == 1 and found[2].requests == [] and found[2].page_id is None
+
+
+def test_archive_larger_than_its_reader(scratch):
+    """Reading takes room for the packed archive and one record, not for all that it unpacks to."""
+    member = gzip.compress(_record("response", 1, b"HTTP/1.1 200 OK\r\n\r\n" + b"x" * 4_000_000, HTTP))
+    tracemalloc.start()
+    try:
+        assert sum(r["payload_bytes"] for r in parse_records(member * 50)) == 200_000_000
+        assert tracemalloc.get_traced_memory()[1] < 30_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_article_text_of_the_pages(spark):
     pages = spark.read.parquet(str(data_root() / "sf0.01" / "pages.parquet"))
     found = {r.page_id: r.text for r in extract_main_text(pages).collect()}
