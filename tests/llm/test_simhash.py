@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from forumlens.llm.simhash import close_pairs, fingerprint, near_duplicates
+from forumlens.llm.simhash import candidates, close_pairs, fingerprint, grid_axes, near_duplicates, one_per_group
 
 from conftest import data_root
 
@@ -26,7 +27,8 @@ def test_fingerprint_bits():
         assert fingerprint((text or "").encode()) == slow_fingerprint(text)
 
 
-def test_close_pairs_are_complete(spark):
+@pytest.mark.parametrize("axes", [None, 7, 9, 11])
+def test_close_pairs_are_complete(spark, axes):
     """Clusters of fingerprints around shared centres, with steps on both sides of the limit."""
     rng = random.Random(5)
     points = {0, 2**63, 2**64 - 1}
@@ -35,10 +37,28 @@ def test_close_pairs_are_complete(spark):
         points |= {centre ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 6))) for _ in range(8)}
     signed = sorted(p - 2**64 if p >= 2**63 else p for p in points)
     want = {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= 4}
-    got = [tuple(r) for r in close_pairs(spark.createDataFrame([(p,) for p in signed], "fp bigint")).collect()]
+    got = [tuple(r) for r in close_pairs(spark.createDataFrame([(p,) for p in signed], "fp bigint"), axes=axes).collect()]
     assert len(got) == len(want) and set(got) == want
 
 
+def test_search_grows_slower_than_the_table():
+    met = [candidates(n, grid_axes(n, 4), 4) for n in (10**5, 10**6, 10**7, 10**8, 10**9, 10**10)]
+    assert max(met) < 5_000
+    assert all(more < 5 * max(less, 50) for less, more in zip(met, met[1:]))
+
+
+def test_one_row_of_every_group_stays(spark):
+    """Made-up rows: repeated rows, different texts under one id, rows without text or id, and clashing columns."""
+    long = " ".join(f"word{i}" for i in range(400))
+    rows = [(4, long, "a"), (2, long, "b"), (2, long, "b"), (9, long + " end", "c"), (5, "quite another text than that", "d"),
+            (9, "a second text under the same number", "e"), (7, None, "f"), (6, "", "g"), (None, long, "h"), (None, long, "i")]
+    docs = spark.createDataFrame([(*r, 0, "x") for r in rows], "doc_id long, text string, stays string, rows int, component_id string")
+    kept = one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.stays) for r in kept.collect()) == [(0, "h"), (0, "i"), (2, "b"), (5, "d"), (6, "g"), (9, "e")]
+    assert one_per_group(docs.limit(0)).count() == 0
+
+
 def test_groups_match_brute_force(spark):
     docs = spark.read.parquet(str(data_root() / "sf0.001" / "documents.parquet")).select("doc_id", "text")
     docs = docs.unionByName(docs.where("doc_id < 20").withColumns({"doc_id": F.col("doc_id") + 100_000, "text": F.concat("text", F.lit(" more"))}))
