@@ -90,7 +90,7 @@ class LineIndex:
                    .groupBy("doc", "content").agg(F.collect_list("pos").alias("dropped")))
         columns = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
         split = (docs.select(F.struct(*columns).alias("row"), *document, _lines(F.col("text")).alias("lines"))
-                 .join(dropped.hint("shuffle_hash"), ["doc", "content"], "left")
+                 .join(dropped, ["doc", "content"], "left")
                  .withColumn("kept", F.array_except(F.sequence(F.lit(0), F.size("lines") - 1),
                                                     F.coalesce("dropped", F.array().cast("array<int>")))))
         text = F.when(F.col("dropped").isNull(), F.array_join("lines", "\n")).otherwise(
