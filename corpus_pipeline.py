@@ -13,7 +13,7 @@ from forumlens.llm.decontamination import decontaminate
 from forumlens.llm.jobs import tokenizer_file, toxicity_model
 from forumlens.llm.line_dedup import dedup_lines
 from forumlens.llm.packing import pack_documents
-from forumlens.llm.simhash import near_duplicates
+from forumlens.llm.simhash import one_per_group
 from forumlens.llm.toxicity import score_toxicity
 from forumlens.session import stored, table_path
 
@@ -35,9 +35,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    copies = near_duplicates(docs, shingle_words=4, max_bits=4).where("doc_id <> component_id").select("doc_id")
-    return docs.join(stored(copies, "near-duplicates").hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of every near-duplicate group: the document with the smallest id."""
+    return one_per_group(docs, shingle_words=4, max_bits=4)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
