@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import string
 
-from forumlens.llm.line_dedup import LineIndex, dedup_lines
+from pyspark.sql import functions as F
+
+from forumlens.llm.line_dedup import STORED_ORDER, LineIndex, dedup_lines, line_hashes
 
 WS = " \t\n\x0b\x0c\r"
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -58,3 +60,19 @@ def test_clashing_columns_and_empty_table(spark):
     rows = dedup_lines(docs).orderBy("doc_id").collect()
     assert [(r.text, r.n_dropped, r.doc) for r in rows] == [("a line that repeats", 0, "y"), ("", 1, "y")]
     assert dedup_lines(docs.limit(0)).count() == 0
+
+
+def test_stored_runs_are_merged_in_their_order(spark, capsys):
+    """Only the new batch is sorted for the merge join, not the run that is stored already."""
+    docs = lambda start: spark.range(start, start + 500).select(F.col("id").alias("doc_id"), F.format_string("this is line %d", "id").alias("text"))
+    index = LineIndex(spark)
+    index.add(docs(0))
+    before = spark.conf.get(STORED_ORDER)
+    spark.conf.set(STORED_ORDER, "true")
+    fresh = index.fresh_keys(line_hashes(docs(400), 10))
+    fresh.explain()
+    spark.conf.set(STORED_ORDER, before)
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 1 and plan.count("Sort [") == 1
+    assert fresh.count() == 400
+    index.close()
