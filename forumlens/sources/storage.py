@@ -38,24 +38,30 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
-def run_folders(spark: SparkSession, table_path: str) -> list[tuple[str, bool]]:
-    """``(folder name, committed)`` for every write folder of the table, oldest first."""
+def run_names(spark: SparkSession, table_path: str) -> list[str]:
+    """The names of all write folders of the table, oldest first, from one listing."""
     fs, hpath = _fs(spark, table_path)
     if not fs.exists(hpath):
         return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v") and not name.startswith(("_", ".")):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS_MARKER)
-            out.append((name, bool(fs.exists(marker))))
-    return sorted(out)
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath)
+                  if status.isDirectory() and status.getPath().getName().startswith("v"))
+
+
+def is_committed(spark: SparkSession, table_path: str, name: str) -> bool:
+    """Whether the write into this folder of the table was completed."""
+    return exists(spark, f"{table_path.rstrip('/')}/{name}/{SUCCESS_MARKER}")
+
+
+def run_folders(spark: SparkSession, table_path: str) -> list[tuple[str, bool]]:
+    """``(folder name, committed)`` for every write folder of the table, oldest first."""
+    return [(name, is_committed(spark, table_path, name)) for name in run_names(spark, table_path)]
 
 
 def committed_run(spark: SparkSession, table_path: str) -> str | None:
     """Full path of the newest committed write folder, or None."""
-    done = [name for name, ok in run_folders(spark, table_path) if ok]
-    return f"{table_path.rstrip('/')}/{done[-1]}" if done else None
+    done = (name for name in reversed(run_names(spark, table_path)) if is_committed(spark, table_path, name))
+    newest = next(done, None)
+    return newest and f"{table_path.rstrip('/')}/{newest}"
 
 
 def new_run_path(table_path: str) -> str:

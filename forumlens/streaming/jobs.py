@@ -20,7 +20,6 @@ to keep it running.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +35,7 @@ from forumlens.operators.users import USER_COLUMNS, newest_first_key
 from forumlens.schemas import ALL_TABLES
 from forumlens.session import fresh_work_dir
 from forumlens.sources import storage
-from forumlens.streaming.sources import read_upserted, stream_table, upsert, upserting
+from forumlens.streaming.sources import read_upserted, stream_table, upserting
 
 CATCH_UP = {"availableNow": True}
 
@@ -73,35 +72,19 @@ def run_to_end(*queries: StreamingQuery) -> None:
 # Comment rates.
 
 def start_comment_rates(comments: DataFrame, paths: StreamPaths, trigger: dict = CATCH_UP) -> StreamingQuery:
-    """Per (user, month) comment counts in state; each batch refreshes the touched users' rates.
+    """Both rates of each user whose comments arrive, from a count, two times and the set of active months in state.
 
-    The monthly table holds one row per user and month, so the per-user refresh reads a bounded
-    number of rows per user, however many comments the user writes.
+    The set holds one entry per calendar month, however many comments the user writes.
     """
-    monthly = (comments.dropDuplicates(["id"]).where(F.col("user_id").isNotNull())
-               .groupBy("user_id", month_start("creation_date").alias("comment_month"))
-               .agg(F.count(F.lit(1)).alias("n"), F.min("creation_date").alias("first_ts"),
-                    F.max("creation_date").alias("last_ts")))
-    monthly_path = paths.table("comment_months")
-    add_months = upserting(monthly_path, ["user_id", "comment_month"])
-    add_rates = upserting(paths.table("comment_rates"), ["user_id"])
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        add_months(batch, batch_id)
-        months = read_upserted(batch.sparkSession, monthly_path, ["user_id", "comment_month"],
-                               only=batch.select("user_id").distinct())
-        per_user = (months.groupBy("user_id")
-                    .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("months"),
-                         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")))
-        rates = per_user.select(
-            "user_id",
-            rate_over_span(F.col("n"), elapsed_months("last_ts", "first_ts")).alias("AverageComment_OverPeriod"),
-            rate_over_active_months(F.col("n"), F.col("months")).alias("AverageValue_OverActiveMonths"))
-        add_rates(rates, batch_id)
-        batch.unpersist()
-
-    return start_query(monthly, paths, "comment_rates", trigger, refresh)
+    month = F.coalesce(month_start("creation_date").cast("string"), F.lit("undated"))
+    per_user = (comments.dropDuplicates(["id"]).where(F.col("user_id").isNotNull()).groupBy("user_id")
+                .agg(F.count(F.lit(1)).alias("n"), F.size(F.collect_set(month)).alias("months"),
+                     F.min("creation_date").alias("first_ts"), F.max("creation_date").alias("last_ts")))
+    rates = per_user.select(
+        "user_id",
+        rate_over_span(F.col("n"), elapsed_months("last_ts", "first_ts")).alias("AverageComment_OverPeriod"),
+        rate_over_active_months(F.col("n"), F.col("months")).alias("AverageValue_OverActiveMonths"))
+    return start_query(rates, paths, "comment_rates", trigger, upserting(paths.table("comment_rates"), ["user_id"]))
 
 
 def comment_rates_stream(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,
@@ -219,7 +202,8 @@ def start_positions_windowed(reports: DataFrame, paths: StreamPaths, trigger: di
     window, bounded by the vehicles one route has in five minutes.
 
     ``route_windows`` follows every change, late tallies included. ``final_windows`` gets each window's reports
-    and vehicles once, when arrivals have passed the last time at which a report still counts.
+    and vehicles when arrivals have passed the last time at which a report still counts. Until then a window waits in
+    ``open_windows``, which each micro-batch reads as the one before left it; windows already final are not read again.
     """
     w = F.window("recorded_at", WINDOW)
     late = F.col("received_at") > F.col("w.end") + F.expr(f"INTERVAL {ALLOWED_LATENESS_MINUTES} MINUTES")
@@ -231,33 +215,32 @@ def start_positions_windowed(reports: DataFrame, paths: StreamPaths, trigger: di
                    F.count_if(F.col("late")).alias("late_dropped"), F.max("received_at").alias("last_arrival")))
     keys = ["route_id", "window_start"]
     add_windows = upserting(paths.table("route_windows"), keys)
+    add_final = upserting(paths.table("final_windows"), keys)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch, spark = batch.persist(), batch.sparkSession
         add_windows(batch.drop("last_arrival"), batch_id)
-        before, now = _arrivals(batch, batch_id, paths.table("arrivals"))
+        left = lambda table, number: f"{paths.table(table)}/{number}"
+        arrivals = batch.agg(F.max("last_arrival").alias("until"))
+        windows, before = batch.drop("late_dropped", "last_arrival").where(F.col("reports") > 0), None
+        if batch_id:
+            earlier = storage.read_table(spark, left("arrivals", batch_id - 1))
+            before = earlier.first().until
+            arrivals = arrivals.unionByName(earlier).agg(F.max("until").alias("until"))
+            waiting = storage.read_table(spark, left("open_windows", batch_id - 1))
+            changed = [waiting[key].eqNullSafe(windows[key]) for key in keys]
+            windows = windows.unionByName(waiting.join(windows, changed, "left_anti"))
+        now = arrivals.first().until
         closes = F.col("window_start") + F.expr(f"INTERVAL {WINDOW}") + F.expr(f"INTERVAL {ALLOWED_LATENESS_MINUTES} MINUTES")
-        closed = (closes < ntz_literal(now)) if now else F.lit(False)
-        if before:
-            closed &= closes >= ntz_literal(before)
-        windows = read_upserted(batch.sparkSession, paths.table("route_windows"), keys).where(closed & (F.col("reports") > 0))
-        upsert(windows.drop("late_dropped"), paths.table("final_windows"))
+        passed = lambda time: closes < ntz_literal(time) if time else F.lit(False)
+        add_final(windows.where(passed(now) & ~passed(before)), batch_id)
+        storage.write_table(windows.where(~passed(now)), left("open_windows", batch_id), mode="overwrite")
+        storage.write_table(arrivals, left("arrivals", batch_id), mode="overwrite")
         batch.unpersist()
 
     return start_query(counts, paths, "positions_windowed", trigger, apply)
 
 
-def _arrivals(batch: DataFrame, batch_id: int, table: str) -> tuple[dt.datetime | None, dt.datetime | None]:
-    """The latest arrival before this micro-batch and up to it, from a table of one row per batch.
-
-    Replaying a batch gives the same two times.
-    """
-    upsert(batch.agg(F.lit(batch_id).cast("long").alias("batch"), F.max("last_arrival").alias("until")), table)
-    until = lambda which: F.max(F.when(which, F.col("until")))
-    row = storage.read_appended(batch.sparkSession, table).agg(until(F.col("batch") < batch_id), until(F.col("batch") <= batch_id)).first()
-    return row[0], row[1]
-
-
 def positions_windowed_counts_stream(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,
                                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the windowed counts stream; windows with at least one counted report."""

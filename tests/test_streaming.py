@@ -8,6 +8,7 @@ arrive and a second run resumes from the same checkpoints.
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from forumlens.sources.dump import read_table
 from forumlens.streaming import jobs as stream_jobs
 from forumlens.streaming import profile as profile_streams
 from forumlens.streaming.jobs import StreamPaths
-from forumlens.streaming.sources import compact, read_upserted, upsert
+from forumlens.streaming.sources import compact, live_versions, read_upserted, upsert, upserting
 
 from comparison import assert_same_rows, spark_rows
 from conftest import data_root
@@ -95,6 +96,34 @@ def test_maintained_table_writes_only_what_a_batch_holds(spark, scratch):
     assert current() == sorted([*now[:2], (2, "a", 3), now[3]], key=str)
 
 
+def test_maintaining_a_table_costs_what_arrives(spark, scratch):
+    """Over many batches each row is written once per level, and readers open a few versions only."""
+    table, batches, fanout = f"{scratch}/table", 64, 4
+    add = upserting(table, ["k"], fanout)
+    for number in range(batches):
+        add(spark.createDataFrame([(number, number), (0, number)], "k bigint, n int").coalesce(1), number)
+    names = storage.run_names(spark, table)
+    assert len(names) == batches + 16 + 4 + 1
+    assert spark.read.parquet(*(f"{table}/{name}" for name in names)).count() <= 4 * 2 * batches
+    assert len(live_versions(spark, table)) == 1
+    upsert(spark.createDataFrame([(5, -5)], "k bigint, n int"), table)
+    expected = {0: batches - 1, **{k: k for k in range(1, batches)}, 5: -5}
+    assert dict(map(tuple, read_upserted(spark, table, ["k"]).collect())) == expected
+
+
+def test_an_interrupted_merge_hides_nothing(spark, scratch):
+    """The versions that a merge was to replace are read until it is committed."""
+    table = f"{scratch}/table"
+    for n in range(3):
+        upsert(spark.createDataFrame([(n, n)], "k bigint, n int"), table)
+    compact(spark, table, ["k"])
+    merged = live_versions(spark, table)
+    assert len(merged) == 1
+    (Path(table) / merged[0] / storage.SUCCESS_MARKER).unlink()
+    assert len(live_versions(spark, table)) == 3
+    assert read_upserted(spark, table, ["k"]).count() == 3
+
+
 def test_each_window_is_emitted_once_when_no_report_can_count_any_more(spark, tmp_path):
     reports = read_table(spark, str(data_root() / "odd"), "position_reports")
     cuts = [F.lit(c) for c in reports.select(F.percentile_approx(F.unix_seconds(F.col("received_at").cast("timestamp")), [0.3, 0.6])).first()[0]]
