@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
@@ -162,6 +163,18 @@ def _item_blocks(benchmark: DataFrame, window: int, max_block_chars: int) -> tup
     return map(build, range(blocks)), blocks
 
 
+def _text_key() -> list[Column]:
+    """128 bits that stand for a text."""
+    return [F.xxhash64("text").alias("text_1"), F.xxhash64(F.lit("second"), "text").alias("text_2")]
+
+
+def _with_findings(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` with the spans and items that earlier passes found in each text, null if none."""
+    key = ["text_1", "text_2"]
+    per_text = found.groupBy(*key).agg(F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("items")).alias("items"))
+    return docs.select(F.struct(*docs.columns).alias("row"), *_text_key()).join(per_text, key, "left").select("row.*", "spans", "items")
+
+
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_coverage: float = 0.5,
                   max_block_chars: int = 1_000_000) -> DataFrame:
     """``docs`` with benchmark passages cut out of ``text``, and what was found.
@@ -170,22 +183,23 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_c
     words) and ``items`` (sorted ids of items with a passage in the document, as strings); input columns of those
     names are replaced. Where passages cover more than ``max_coverage`` of the words, all text goes. Null texts
     have no words and stay null; an item without words matches nothing. A benchmark of more than
-    ``max_block_chars`` characters is searched in several passes, each with an automaton of that size.
+    ``max_block_chars`` characters is searched in several passes, each with an automaton of that size; all but the
+    last read nothing but the texts and store only what they find.
     """
     added = StructType([StructField("n_words", LongType()), StructField("n_hit", LongType()),
                         StructField("spans", ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())]))),
                         StructField("items", ArrayType(StringType()))])
     docs = docs.drop(*added.names)
-    schema = StructType([*docs.schema.fields, *added.fields])
     types = [f.type for f in to_arrow_schema(added)]
     blocks, total = _item_blocks(benchmark, window, max_block_chars)
+    found = []
     for number, automaton in enumerate(blocks, 1):
         shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared, last=number == total) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 columns = dict(zip(batch.schema.names, batch.columns))
-                before = zip(columns["spans"].to_pylist(), columns["items"].to_pylist()) if "spans" in columns else None
+                before = zip(columns.pop("spans").to_pylist(), columns.pop("items").to_pylist()) if "spans" in columns else None
                 texts, rows = [], []
                 for text in columns["text"]:
                     text = text.as_py()
@@ -193,7 +207,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_c
                     spans, items = shared.value.search(words)
                     if before:
                         old_spans, old_items = next(before)
-                        spans, items = merged(spans + [(s["start"], s["end"]) for s in old_spans]), items | set(old_items)
+                        spans, items = merged(spans + [(s["start"], s["end"]) for s in old_spans or []]), items | set(old_items or [])
                     n_hit = sum(end - start for start, end in spans)
                     rows.append((len(words), n_hit, [{"start": a, "end": b} for a, b in spans], sorted(items)))
                     texts.append(without_spans(text, spans if n_hit <= max_coverage * len(words) else [(0, len(words))]) if last and n_hit else text)
@@ -201,5 +215,11 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_c
                 columns |= {n: pa.array(c, t) for n, t, c in zip(added.names, types, zip(*rows) if rows else [()] * len(types))}
                 yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-        docs = (stored(docs, "benchmark-pass") if number > 1 else docs).mapInArrow(run, schema)
-    return docs
+        if number < total:
+            texts = docs.select("text")
+            hits = texts.mapInArrow(run, StructType([*texts.schema.fields, *added.fields])).where("n_hit > 0")
+            found.append(stored(hits.select(*_text_key(), "spans", "items").dropDuplicates(["text_1", "text_2"]), "benchmark-hits"))
+    schema = StructType([*docs.schema.fields, *added.fields])
+    if found:
+        docs = _with_findings(docs, reduce(DataFrame.unionByName, found))
+    return docs.mapInArrow(run, schema)

@@ -143,7 +143,7 @@ def test_decontamination_matches_plain_search(spark, max_block_chars):
     texts = [(i, "".join(word() + rng.choice([" ", ", ", "\n"]) for _ in range(rng.randint(0, 80)))) for i in range(120)]
     texts += [(500, None), (501, ""), (502, "x " * 5_000 + (items[0][1] + " ") * 2), (503, "only A null-id x y z")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
-    docs = spark.createDataFrame([(i, t, "old") for i, t in texts], "doc_id bigint, text string, n_hit string")
+    docs = spark.createDataFrame([(i, t, "old", i) for i, t in texts], "doc_id bigint, text string, n_hit string, text_1 bigint")
     found = {r.doc_id: r for r in decontaminate(docs, benchmark, window=8, max_coverage=1, max_block_chars=max_block_chars).collect()}
     named = [(i, t) for i, t in items if i is not None]
     for i, text in texts:
@@ -152,6 +152,7 @@ def test_decontamination_matches_plain_search(spark, max_block_chars):
         else:
             assert (found[i].n_words, found[i].n_hit, found[i].items) == slow_search(text, named, 8)
         assert found[i].text == text if not found[i].n_hit else len(found[i].text) < len(text)
+        assert found[i].text_1 == i
 
 
 def test_decontamination_cuts_only_the_passage(spark):
