@@ -202,7 +202,7 @@ def start_positions_windowed(reports: DataFrame, paths: StreamPaths, trigger: di
     window, bounded by the vehicles one route has in five minutes.
 
     ``route_windows`` follows every change, late tallies included. ``final_windows`` gets each window's reports
-    and vehicles when arrivals have passed the last time at which a report still counts. Until then a window waits in
+    and vehicles when arrivals have passed the last time at which a report still counts; read it with ``read_upserted``. Until then a window waits in
     ``open_windows``, which each micro-batch reads as the one before left it; windows already final are not read again.
     """
     w = F.window("recorded_at", WINDOW)

@@ -133,11 +133,12 @@ def test_each_window_is_emitted_once_when_no_report_can_count_any_more(spark, tm
     for number in range(3):
         reports.where(part == number).coalesce(1).write.mode("append").parquet(f"{tmp_path}/position_reports.parquet")
         windows = stream_jobs.positions_windowed_counts_stream(spark, str(tmp_path), paths=paths)
-    emitted = storage.read_appended(spark, paths.table("final_windows")).select("route_id", "window_start", "reports", "vehicles")
+    emitted = read_upserted(spark, paths.table("final_windows"), ["route_id", "window_start"]).select("route_id", "window_start", "reports", "vehicles")
     end = reports.agg(F.max("received_at")).first()[0]
     closed = windows.where(F.col("window_start") + F.expr("INTERVAL 15 MINUTES") < F.lit(str(end)).cast("timestamp_ntz"))
     assert_same_rows(emitted, emitted.columns, spark_rows(closed.select(*emitted.columns)))
     assert 0 < emitted.count() <= windows.count()
+    assert storage.read_appended(spark, paths.table("final_windows")).count() == emitted.count()
 
 
 def test_recent_posts_expire_while_nothing_arrives(spark, tmp_path):
