@@ -28,7 +28,7 @@ from forumlens.operators.posts import DEFAULT_AS_OF, DEFAULT_DAYS
 from forumlens.plans.profile import PROFILE_COLUMNS
 from forumlens.plans.timeline import activity_events, feature_changes
 from forumlens.schemas import USER_PROFILE, USER_PROFILE_COLUMNS
-from forumlens.session import fresh_work_dir
+from forumlens.session import fresh_work_dir, rocksdb_state
 from forumlens.streaming.jobs import CATCH_UP, StreamPaths, run_to_end, start_query
 from forumlens.streaming.sources import read_upserted, stream_table, upserting
 
@@ -161,7 +161,9 @@ def start_user_profile(users: DataFrame, posts: DataFrame, comments: DataFrame,
 
     days = (_user_events(users, posts, comments, badges).groupBy("Id")
             .transformWithState(_user_days(), "Id bigint, days string", outputMode="Update", timeMode="None"))
-    return start_query(days, paths, "user_profile", trigger, refresh)
+    # A state of its own per user needs RocksDB; Spark's default store refuses it.
+    with rocksdb_state(users.sparkSession):
+        return start_query(days, paths, "user_profile", trigger, refresh)
 
 
 def read_profile(spark: SparkSession, paths: StreamPaths, as_of=None) -> DataFrame:

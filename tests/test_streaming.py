@@ -63,6 +63,19 @@ def test_stream_survives_restart_and_batching(spark, tmp_path, name, batch):
     assert_same_rows(fresh, expected.columns, spark_rows(expected))
 
 
+@pytest.mark.parametrize("name", ["user_profile"])
+def test_profile_streams_run_in_a_session_with_default_settings(spark, tmp_path, name):
+    """Spark's default state store cannot hold these streams' state; the session's own setting stays as it was."""
+    plain, source = spark.newSession(), str(data_root() / "sf0.001")
+    plain.conf.set("spark.sql.session.timeZone", "UTC")
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    plain.conf.set("spark.sql.streaming.stateStore.providerClass", default)
+    found = getattr(profile_streams, f"{name}_stream")(plain, source, StreamPaths(str(tmp_path)))
+    expected = getattr(jobs, name)(spark, source)
+    assert_same_rows(found, expected.columns, spark_rows(expected))
+    assert plain.conf.get("spark.sql.streaming.stateStore.providerClass") == default
+
+
 def test_profile_stream_users_arriving_after_their_activity(spark, tmp_path):
     source = str(data_root() / "odd")
     arriving = str(tmp_path / "arriving")
