@@ -63,7 +63,7 @@ def test_stream_survives_restart_and_batching(spark, tmp_path, name, batch):
     assert_same_rows(fresh, expected.columns, spark_rows(expected))
 
 
-@pytest.mark.parametrize("name", ["user_profile"])
+@pytest.mark.parametrize("name", ["user_profile", "profile_changes"])
 def test_profile_streams_run_in_a_session_with_default_settings(spark, tmp_path, name):
     """Spark's default state store cannot hold these streams' state; the session's own setting stays as it was."""
     plain, source = spark.newSession(), str(data_root() / "sf0.001")
