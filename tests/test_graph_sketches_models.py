@@ -163,6 +163,14 @@ def test_clusters_assign_every_user_once_and_beat_one_cluster(spark):
     assert sum(r.distance ** 2 for r in rows) < 0.8 * float((scaled ** 2).sum())
 
 
+@pytest.mark.parametrize("model", ["user_activity_clusters", "editor_badge_model"])
+def test_models_train_on_features_joined_by_sorting(spark, model):
+    """Tables too large to broadcast are joined by sorting; training passes over the features many times."""
+    session, tables_dir = spark.newSession(), str(data_root() / "sf0.001")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert getattr(jobs, model)(session, tables_dir).count() == jobs.user_profile(spark, tables_dir).select("Id").distinct().count()
+
+
 def test_forecast_covers_horizon(spark):
     tables_dir = str(data_root() / "sf0.01")
     rows = jobs.comment_volume_forecast(spark, tables_dir).collect()
