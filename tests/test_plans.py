@@ -77,3 +77,15 @@ def test_join_audit_shows_a_repeated_key(spark):
     once = spark.createDataFrame([(1,), (2,)], "user_id bigint")
     rows = audit_join_rows(base, [("a", once, "user_id"), ("b", once.unionByName(once.where("user_id = 2")), "user_id"), ("c", once, "user_id")])
     assert sorted(tuple(r) for r in rows.collect()) == [(0, "users", 3, 3, 0), (1, "a", 3, 3, 0), (2, "b", 4, 3, 1), (3, "c", 4, 3, 1)]
+
+
+def test_join_audit_buffers_no_rows_per_task(spark):
+    """However large the tables, a task only adds up counts: nothing is joined or sorted. Users with no id count, too."""
+    from forumlens.plans.profile import audit_join_rows
+
+    base = spark.createDataFrame([(1,), (1,), (None,)], "Id bigint")
+    feature = spark.createDataFrame([(1,), (5,), (None,), (None,)], "user_id bigint")
+    audit = audit_join_rows(base, [("a", feature, "user_id"), ("b", feature, "user_id")])
+    assert sorted(tuple(r) for r in audit.collect()) == [(0, "users", 3, 2, 1), (1, "a", 3, 2, 1), (2, "b", 3, 2, 1)]
+    plan = audit._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Sort" not in plan
